@@ -87,10 +87,11 @@ def _finish(spark: SparkSession, outcomes: DataFrame, folder: str, name: str) ->
     return spark.read.parquet(f"{folder}/{name}")
 
 
-def load_pending(spark: SparkSession, tables_dir: str, now: str | None = None) -> DataFrame:
+def load_pending(spark: SparkSession, tables_dir: str, now: str | None = None,
+                 folder: str | None = None) -> DataFrame:
     """Stage every READY load and advance it to STAGING or FAIL."""
     stamp = _now(spark, now)
-    folder = run_folder(spark, "load_pending")
+    folder = folder or run_folder(spark, "load_pending")
     store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
     loads = store.current().where(F.col("status") == "READY")
     outcomes = _finish(spark, stage_loads(loads, _sources(spark, tables_dir), folder), folder, "outcomes")
@@ -98,10 +99,11 @@ def load_pending(spark: SparkSession, tables_dir: str, now: str | None = None) -
     return outcomes
 
 
-def load_named(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None, now: str | None = None) -> DataFrame:
+def load_named(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None, now: str | None = None,
+               folder: str | None = None) -> DataFrame:
     """Stage the loads named by id, whatever their status; unknown ids are reported and write nothing."""
     stamp = _now(spark, now)
-    folder = run_folder(spark, "load_named")
+    folder = folder or run_folder(spark, "load_named")
     base = read_table(spark, tables_dir, "load_ledger")
     store = LedgerStore(spark, folder, base=base)
     current = store.current()
@@ -132,9 +134,9 @@ def manifest_missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paths.join(read_table(spark, tables_dir, "roster_docs").select("source_path"), "source_path", "left_anti")
 
 
-def staging_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staging_append(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Stage the READY roster files twice and read the staging table back: the second run replaces."""
-    folder = run_folder(spark, "staging_append")
+    folder = folder or run_folder(spark, "staging_append")
     loads = read_table(spark, tables_dir, "load_ledger").where(F.col("status") == "READY")
     paths = manifest(loads, "character/list")
     docs = TableDocuments(read_table(spark, tables_dir, "roster_docs")).read(paths)
@@ -147,9 +149,9 @@ def staging_append(spark: SparkSession, tables_dir: str) -> DataFrame:
         "character_level")
 
 
-def json_scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def json_scan_documents(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Land each roster path as a JSON array file, then read all files with the document schema."""
-    folder = run_folder(spark, "json_scan_documents")
+    folder = folder or run_folder(spark, "json_scan_documents")
     root = f"{folder}/landing"
     docs = read_table(spark, tables_dir, "roster_docs")
     records = docs.select("source_path", F.lit(0).alias("record_no"),
@@ -176,10 +178,11 @@ def merge_roster(target: DataFrame, staged: DataFrame) -> DataFrame:
                          "account_id", "snapshot_date")
 
 
-def promote_roster(spark: SparkSession, tables_dir: str, now: str | None = None) -> DataFrame:
+def promote_roster(spark: SparkSession, tables_dir: str, now: str | None = None,
+                   folder: str | None = None) -> DataFrame:
     """Claim staged loads, merge their characters into the roster, write it anew, mark the loads DONE."""
     stamp = _now(spark, now)
-    folder = run_folder(spark, "promote_roster")
+    folder = folder or run_folder(spark, "promote_roster")
     store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
     before = store.current()
     claimed = ledger_claim(before, stamp).where(F.col("claimed")).select(*LEDGER_COLUMNS)
@@ -204,9 +207,9 @@ def merge_achievements(staged: DataFrame, target: DataFrame | None = None) -> Da
                           ["snapshot_date", "achieved_at", "achievement_points", "achievement_grade"])
 
 
-def promote_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+def promote_staging(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Merge staged achievement rows into a current-state table written to a new location."""
-    folder = run_folder(spark, "promote_staging")
+    folder = folder or run_folder(spark, "promote_staging")
     loads = read_table(spark, tables_dir, "load_ledger").where(F.col("status").isin("STAGING", "PROCESSING"))
     paths = manifest(loads, "user/achievement")
     docs = TableDocuments(read_table(spark, tables_dir, "achievement_docs")).read(paths)

@@ -84,10 +84,11 @@ def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unwrapped_records(attempts(_responses(spark, tables_dir))).select("fetch_id", "record_no", "record")
 
 
-def ledger_append(spark: SparkSession, tables_dir: str, now: str | None = None) -> DataFrame:
+def ledger_append(spark: SparkSession, tables_dir: str, now: str | None = None,
+                  folder: str | None = None) -> DataFrame:
     """Append one ledger row per attempt to a ledger store seeded with the given ledger."""
     stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
-    folder = run_folder(spark, "ledger_append")
+    folder = folder or run_folder(spark, "ledger_append")
     store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
     rows = ledger_rows(attempts(_responses(spark, tables_dir)), _fixed_now(spark, stamp))
     store.append(rows.withColumnRenamed("load_id", "uuid"))
@@ -102,14 +103,15 @@ def _fixed_now(spark: SparkSession, stamp: Column) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def ingest_snapshots(spark: SparkSession, tables_dir: str, now: str | None = None) -> DataFrame:
+def ingest_snapshots(spark: SparkSession, tables_dir: str, now: str | None = None,
+                     folder: str | None = None) -> DataFrame:
     """Land every READY attempt's records and append one ledger row per attempt.
 
     Returns one row per attempt: path, READY or FAIL, record count, message
     and load id. A later READY attempt for a path replaces its file.
     """
     stamp = _fixed_now(spark, F.lit(now).cast("timestamp") if now else F.current_timestamp())
-    folder = run_folder(spark, "ingest_snapshots")
+    folder = folder or run_folder(spark, "ingest_snapshots")
     attempted = attempts(_responses(spark, tables_dir))
     landing.write_json_arrays(landing_records(attempted), f"{folder}/landing").write.mode("overwrite").parquet(
         f"{folder}/landed_files")
@@ -126,13 +128,13 @@ def failure_counts(ingested: DataFrame) -> DataFrame:
     return ingested.groupBy("status").agg(F.count(F.lit(1)).alias("attempts"))
 
 
-def landing_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landing_write(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Land every path's winning records, twice, and read the files back.
 
     Writing a second time must leave the same files, since each write
     replaces a path's file rather than appending to it.
     """
-    folder = run_folder(spark, "landing_write")
+    folder = folder or run_folder(spark, "landing_write")
     root = f"{folder}/landing"
     records = landing_records(attempts(_responses(spark, tables_dir)))
     for _ in range(2):

@@ -16,19 +16,21 @@ from sluice.functions.json_body import (as_array, as_object, body_record_count,
                                         response_error, scalar_text_member, set_member, string_member,
                                         to_variant, truncate_message)
 from sluice.functions.naming import table_name
+from sluice.operators.common import evaluated_once
 
 REQUEST_KEY = ["run_id", "ocid", "dataset", "request_date", "skill_grade"]
 
 
 def with_parsed(responses: DataFrame) -> DataFrame:
     """Adds ``_value`` (the body as VARIANT, null unless it is one JSON value) and ``_object``."""
-    return (responses.withColumn("_value", json_value(F.col("body")))
-            .withColumn("_object", as_object(F.col("_value"))))
+    return evaluated_once(responses.withColumn("_value", json_value(F.col("body")))
+                          .withColumn("_object", as_object(F.col("_value"))))
 
 
 def response_classify(responses: DataFrame) -> DataFrame:
     """ok for status 200 with a JSON body; otherwise the reason, with the full text."""
-    parsed = responses.withColumn("_value", json_value(F.col("body")))
+    parsed = evaluated_once(responses.select("response_id", "http_status", "body")
+                            .withColumn("_value", json_value(F.col("body"))))
     error = response_error(F.col("http_status"), F.col("body"), F.col("_value"))
     return parsed.select("response_id", error.isNull().alias("ok"), "http_status", error.alias("error"))
 
@@ -48,14 +50,14 @@ def successful_objects(responses: DataFrame) -> DataFrame:
 
 def inject_entity_id(responses: DataFrame) -> DataFrame:
     """Bodies with member ``ocid`` set to the requested id, replacing any earlier value."""
-    objects = successful_objects(responses)
+    objects = successful_objects(responses.select("response_id", "ocid", "http_status", "body"))
     record = set_member(F.col("_object"), "ocid", to_variant(F.col("ocid")))
     return objects.select("response_id", F.to_json(record).alias("record"))
 
 
 def backfill_date(responses: DataFrame) -> DataFrame:
     """Bodies with a present-but-null ``date`` set to the Seoul day of the fetch at midnight."""
-    objects = successful_objects(responses)
+    objects = successful_objects(responses.select("response_id", "http_status", "body", "fetched_at"))
     day = to_variant(local_midnight_text(F.col("fetched_at")))
     return objects.select("response_id", has_null_member(F.col("_object"), "date").alias("filled"),
                           F.to_json(fill_null_member(F.col("_object"), "date", day)).alias("record"))
@@ -69,7 +71,8 @@ def enriched_record(obj, entity_id, fetched_at):
 
 def group_responses(responses: DataFrame) -> DataFrame:
     """Records per target table: an array body adds its elements, any other JSON value one."""
-    parsed = responses.withColumn("_value", json_value(F.col("body")))
+    parsed = evaluated_once(responses.select("dataset", "http_status", "body")
+                            .withColumn("_value", json_value(F.col("body"))))
     return (parsed.where((F.col("http_status") == 200) & F.col("_value").isNotNull())
             .groupBy(table_name(F.col("dataset")).alias("table_name"))
             .agg(F.count(F.lit(1)).alias("responses"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.json_body import envelope_records, json_value, response_error, truncate_message
 from sluice.functions.naming import landing_bucket, landing_key, landing_path as landing_path_of
+from sluice.operators.common import evaluated_once
 from sluice.session import run_folder
 from sluice.sources import landing
 from sluice.sources.ledger_store import LedgerStore
@@ -26,8 +27,7 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attempts(responses: DataFrame) -> DataFrame:
     """Each attempt with its landing path, parsed body (``_value``), status and message."""
-    value = json_value(F.col("body"))
-    parsed = responses.withColumn("_value", value)
+    parsed = evaluated_once(responses.withColumn("_value", json_value(F.col("body"))))
     error = response_error(F.col("http_status"), F.col("body"), F.col("_value"))
     return parsed.select(
         "*", landing_path_of(F.col("tenant"), F.col("dataset"), F.col("logical_date")).alias("source_path"),

@@ -1,30 +1,55 @@
 """Staging tables: flattened rows of landed files, one Parquet table per dataset.
 
-Tables are partitioned by ``snapshot_date`` and then by the landing bucket of
-the source file; a dataset, a bucket and a day name exactly one landed file.
-Writes use dynamic partition overwrite, so staging a file again replaces
-that file's rows and leaves every other file's rows alone.
+Tables are partitioned by ``snapshot_date`` and every row keeps the
+``source_path`` of its landed file. Staging a set of files rewrites the date
+partitions they fall in: the new rows, plus the rows already staged from
+other files of those dates (copied aside first), replace each partition by
+dynamic partition overwrite. So staging a file again replaces that file's
+rows, including when it now has none, and never touches other dates.
+
+Rows are hash-distributed on (date, path) so a large day is written by many
+tasks; adaptive execution coalesces the shuffle when a day is small, which
+keeps the file count low.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.naming import path_bucket
-
-PARTITIONS = ["snapshot_date", "source_bucket"]
+PARTITION = "snapshot_date"
 
 
 def staging_location(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/stg_{table}"
 
 
+def _existing(spark: SparkSession, location: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(location)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def write_staging(rows: DataFrame, root: str, table: str) -> None:
-    """Replace the staged rows of every file present in ``rows`` (needs ``source_path``, ``snapshot_date``)."""
-    out = rows.withColumn("source_bucket", path_bucket(F.col("source_path"))).drop("source_path")
-    (out.repartition(*PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(staging_location(root, table)))
+    """Stage ``rows`` (with ``source_path`` and ``snapshot_date``), replacing earlier rows of the same files."""
+    spark = rows.sparkSession
+    location = staging_location(root, table)
+    out = rows
+    existing = _existing(spark, location)
+    if existing is not None:
+        touched = rows.select(PARTITION, "source_path").distinct()
+        kept = (existing.join(touched.select(PARTITION).distinct(), PARTITION, "left_semi")
+                .join(touched.select("source_path").distinct(), "source_path", "left_anti"))
+        aside = f"{root.rstrip('/')}/_kept_{table}_{uuid.uuid4().hex[:12]}"
+        kept.write.mode("overwrite").parquet(aside)
+        out = rows.unionByName(spark.read.parquet(aside).select(*rows.columns))
+    (out.repartition(PARTITION, "source_path").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(location))
 
 
 def read_staging(spark: SparkSession, root: str, table: str) -> DataFrame:

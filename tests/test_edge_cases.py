@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from sluice.functions.json_body import envelope_records, json_value, response_error
-from sluice.functions.messages import decode_columns, message_value
+from sluice.functions.messages import decode, message_value
 from sluice.functions.naming import needs_quoting, table_name
 from sluice.functions.urls import request_url
 from sluice.operators import flatten, ledger, planning, responses
@@ -138,8 +138,7 @@ def test_message_round_trip_and_bad_messages(spark):
               b"\xc3\x28", None, b'{"run_id": 1, "character_name": "c", "date": "2024-01-02", "data_nm": "d"}',
               b'{"run_id": "r", "character_name": "c", "date": "2024-1-2", "data_nm": "d", "x": 1}']
     df = spark.createDataFrame([(v,) for v in values], "msg_value binary")
-    cols = decode_columns(F.col("msg_value"))
-    rows = df.select(*[c.alias(n) for n, c in cols.items()]).collect()
+    rows = decode(df).collect()
     assert (rows[0].run_id, rows[0].entity_id, rows[0].request_date, rows[0].dataset, rows[0].error) == (
         "run-1", "id-1", dt.date(2024, 1, 2), "character/basic", None)
     assert all(r.error and r.run_id is None for r in rows[1:])

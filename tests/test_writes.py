@@ -170,3 +170,22 @@ def test_promote_roster_claims_merges_and_marks_done(spark):
             assert final[r["uuid"]] == r["status"]
     roster_ids = {r["ocid"] for r in brute.table(SF, "character_roster")}
     assert roster_ids <= {r.ocid for r in merged.select("ocid").collect()}
+
+
+def test_restaging_a_file_replaces_only_its_rows(spark):
+    from sluice.sources import staging
+
+    folder = new_folder()
+    schema = "source_path string, snapshot_date date, account_id string, load_id string"
+    day, other_day = dt_date(2024, 3, 1), dt_date(2024, 3, 2)
+    first = [("A", day, "a1", "l1"), ("A", day, "a2", "l1"), ("B", day, "b1", "l2"), ("C", other_day, "c1", "l3")]
+    staging.write_staging(spark.createDataFrame(first, schema), folder, "t")
+    staging.write_staging(spark.createDataFrame([("A", day, "a3", "l4")], schema), folder, "t")
+    got = sorted((r.source_path, r.account_id, r.load_id) for r in staging.read_staging(spark, folder, "t").collect())
+    assert got == [("A", "a3", "l4"), ("B", "b1", "l2"), ("C", "c1", "l3")]
+
+
+def dt_date(*args):
+    import datetime
+
+    return datetime.date(*args)

@@ -9,7 +9,7 @@ per file, and failures are counted and returned, never swallowed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.json_body import envelope_records, json_value, response_error, truncate_message
@@ -61,15 +61,18 @@ def ledger_rows(attempted: DataFrame, now: Column) -> DataFrame:
 def landing_records(attempted: DataFrame) -> DataFrame:
     """Records of the winning attempt per path: the READY attempt with the latest fetch time.
 
-    A winner with no records still yields one row with a null record, so its
-    file is written as ``[]``.
+    Bodies are unwrapped once; a winner with no records still yields one row
+    with a null record, so its file is written as ``[]``. The winner is
+    picked with a window over the records of each path, the same
+    distribution the landing writer needs.
     """
     ready = attempted.where(F.col("status") == "READY")
-    winners = ready.groupBy("source_path").agg(
-        F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
-    records = unwrapped_records(attempted.join(winners.select("fetch_id"), "fetch_id", "left_semi"))
-    return (winners.join(records.drop("source_path"), "fetch_id", "left")
-            .select("source_path", F.coalesce("record_no", F.lit(0)).alias("record_no"), "record"))
+    rows = ready.select("source_path", "fetch_id", "fetched_at",
+                        F.posexplode_outer(envelope_records(F.col("_value"))).alias("record_no", "_r"))
+    latest = F.dense_rank().over(Window.partitionBy("source_path").orderBy(F.desc("fetched_at"), F.desc("fetch_id")))
+    return (rows.withColumn("_rank", latest).where(F.col("_rank") == 1)
+            .select("source_path", F.coalesce("record_no", F.lit(0)).cast("int").alias("record_no"),
+                    F.to_json("_r").alias("record")))
 
 
 def landing_path(spark: SparkSession, tables_dir: str) -> DataFrame:

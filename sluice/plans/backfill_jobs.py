@@ -142,7 +142,8 @@ def backfill_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcomes = latest_outcomes(read_table(spark, tables_dir, "character_responses"))
     rows = outcome_rows(attach_outcomes(requests, outcomes))
     target = f"{folder}/records"
-    rows.repartition("table_name").write.mode("overwrite").partitionBy("table_name").parquet(target)
+    # rebalance, not repartition: one table (skill data, one call per grade) can hold a large share of rows
+    rows.hint("rebalance", "table_name").write.mode("overwrite").partitionBy("table_name").parquet(target)
     return spark.read.parquet(target).select(*OUTCOME_COLUMNS)
 
 

@@ -39,13 +39,14 @@ def write_json_arrays(records: DataFrame, root: str, partitions: int | None = No
 
     A row with a null ``record`` stands for a path whose file holds ``[]``.
     Returns (source_path, records) for every file written; the write runs
-    when that result is evaluated.
+    when that result is evaluated. Without ``partitions`` adaptive execution
+    sizes the shuffle; one file is always one task's output.
     """
     spark = records.sparkSession
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (records.select("source_path", "record_no", "record")
-               .repartition(n, "source_path").sortWithinPartitions("source_path", "record_no"))
+    rows = records.select("source_path", "record_no", "record")
+    spread = rows.repartition(partitions, "source_path") if partitions else rows.repartition("source_path")
+    ordered = spread.sortWithinPartitions("source_path", "record_no")
 
     def write_partition(batches):
         fs, base = _filesystem(root)

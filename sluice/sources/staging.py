@@ -7,9 +7,9 @@ other files of those dates (copied aside first), replace each partition by
 dynamic partition overwrite. So staging a file again replaces that file's
 rows, including when it now has none, and never touches other dates.
 
-Rows are hash-distributed on (date, path) so a large day is written by many
-tasks; adaptive execution coalesces the shuffle when a day is small, which
-keeps the file count low.
+Rows are rebalanced by date before the write: adaptive execution splits a
+day that holds a large share of the rows over several tasks (several files)
+and packs small days together, which keeps the file count low.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def write_staging(rows: DataFrame, root: str, table: str) -> None:
         aside = f"{root.rstrip('/')}/_kept_{table}_{uuid.uuid4().hex[:12]}"
         kept.write.mode("overwrite").parquet(aside)
         out = rows.unionByName(spark.read.parquet(aside).select(*rows.columns))
-    (out.repartition(PARTITION, "source_path").write.mode("overwrite")
+    (out.hint("rebalance", PARTITION).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(location))
 
 

@@ -11,7 +11,7 @@ def evaluated_once(df: DataFrame) -> DataFrame:
 
     Catalyst pushes a filter below the projections it follows and inlines
     their expressions into it, so a filter on a parsed JSON body would parse
-    the body again (once per reference). Rows that pass through a
+    the body again (once per use). Rows that pass through a
     one-element generator keep later filters above it, and the expensive
     columns are computed a single time.
     """

@@ -29,6 +29,7 @@ def test_flatten_drops_null_and_empty_lists_and_keeps_null_elements(spark):
 
 
 def test_envelope_rules(spark):
+    # made-up bodies, some deliberately truncated or followed by garbage
     bodies = ['{"k": [{"a": 1}, {"a": 2}]}', '{"k": []}', '{"a": 1, "b": 2}', "{}", '{"k": {"a": 1}}',
               '{"k": "[1]"}', '{"k": null}', "[1, 2]", '{"a": 1} trailing', "", None]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
@@ -39,6 +40,7 @@ def test_envelope_rules(spark):
 
 
 def test_response_classification(spark):
+    # made-up responses, including an HTML error page and truncated JSON
     rows = [(204, ""), (429, "slow down"), (500, "<html>x</html>"), (200, '{"a": 1'), (200, "null"), (None, None),
             (200, '{"a": 1}')]
     df = spark.createDataFrame(rows, "http_status int, body string")

@@ -139,3 +139,35 @@ def flatten_skill_records(responses: DataFrame) -> DataFrame:
                          string_member(skill, "skill_name").alias("skill_name"),
                          integer_member(skill, "skill_level").alias("skill_level"),
                          scalar_text_member(skill, "skill_effect").alias("skill_effect"))
+
+
+def flatten_character_basic(responses: DataFrame) -> DataFrame:
+    """Typed rows of the latest successful ``character/basic`` response per character and request day."""
+    objects = successful_objects(responses.where(F.col("dataset") == "character/basic"))
+    latest = latest_attempts(objects.drop("_value"), ["run_id", "ocid", "request_date"])
+    body = F.col("_object")
+    return latest.select("run_id", "ocid", "request_date",
+                         string_member(body, "character_name").alias("character_name"),
+                         string_member(body, "world_name").alias("world_name"),
+                         string_member(body, "character_class").alias("character_class"),
+                         integer_member(body, "character_level").alias("character_level"),
+                         integer_member(body, "character_exp").alias("character_exp"),
+                         string_member(body, "guild_name").alias("guild_name"))
+
+
+def response_ocid_mismatches(responses: DataFrame) -> DataFrame:
+    """Successful object bodies whose own ``ocid`` member differs from the requested id.
+
+    Landing overwrites that member with the requested id; this report keeps
+    the disagreement visible. A non-string ``ocid`` counts as a mismatch and
+    is shown as its JSON text.
+    """
+    objects = successful_objects(responses.select("response_id", "run_id", "ocid", "dataset", "request_date",
+                                                  "http_status", "body"))
+    value = F.element_at(F.col("_object"), F.lit("ocid"))
+    as_text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")) \
+        .otherwise(F.to_json(value))
+    return (objects.where(value.isNotNull())
+            .withColumn("body_ocid", as_text)
+            .where(~F.col("body_ocid").eqNullSafe(F.col("ocid")))
+            .select("response_id", "run_id", "dataset", "request_date", "ocid", "body_ocid"))

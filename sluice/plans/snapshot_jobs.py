@@ -159,6 +159,16 @@ def collection_coverage_gaps(spark: SparkSession, tables_dir: str, last_day: str
                     F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")))
 
 
+def snapshot_freshness(spark: SparkSession, tables_dir: str, last_day: str = "2024-04-30") -> DataFrame:
+    """Per tenant and snapshot dataset: last day with a successful fetch and its lag behind ``last_day``."""
+    attempted = attempts(_responses(spark, tables_dir))
+    ready = F.col("status") == "READY"
+    return (attempted.groupBy("tenant", "dataset")
+            .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(ready, 1)).alias("successes"),
+                 F.max(F.when(ready, F.col("logical_date"))).alias("last_success"))
+            .withColumn("lag_days", F.datediff(F.lit(last_day).cast("date"), F.col("last_success"))))
+
+
 LANDING_PATH_SQL = """
 SELECT fetch_id, 'landing-' || tenant AS bucket, dataset || '/' || strftime(logical_date, '%Y%m%d') || '_data.json' AS object_key,
        'landing-' || tenant || '/' || dataset || '/' || strftime(logical_date, '%Y%m%d') || '_data.json' AS source_path
@@ -192,3 +202,10 @@ SELECT source_path,
             ELSE 1 END AS records
 FROM w
 """
+
+SNAPSHOT_FRESHNESS_SQL = f"""
+SELECT tenant, dataset, count(*) AS attempts, count(*) FILTER (WHERE ready) AS successes,
+       max(logical_date) FILTER (WHERE ready) AS last_success,
+       CAST(DATE '2024-04-30' - max(logical_date) FILTER (WHERE ready) AS INTEGER) AS lag_days
+FROM ({_ATTEMPTS_SQL}) GROUP BY 1, 2
+"""

@@ -4,6 +4,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sluice.operators import ledger as ledger_ops
@@ -90,14 +92,15 @@ def test_landing_write_is_idempotent(spark):
     assert first == second and first
 
 
-def test_json_scan_round_trips_documents(spark):
+@pytest.mark.parametrize("tables", [SF, data_dir("odd")])
+def test_json_scan_round_trips_documents(spark, tables):
     folder = new_folder()
-    load_jobs.json_scan_documents(spark, SF, folder=folder).count()
+    load_jobs.json_scan_documents(spark, tables, folder=folder).count()
     back = landing.read_json_documents(spark, f"{folder}/landing", ROSTER_DOC_SCHEMA).collect()
     got = sorted((r.source_path, r.account_id, json.dumps(r.character_list and [e and e.asDict() for e in r.character_list],
                                                           ensure_ascii=False)) for r in back)
     want = sorted((r["source_path"], r["account_id"], json.dumps(r["character_list"], ensure_ascii=False))
-                  for r in brute.table(SF, "roster_docs"))
+                  for r in brute.table(tables, "roster_docs"))
     assert got == want
 
 

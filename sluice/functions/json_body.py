@@ -2,8 +2,9 @@
 
 Bodies are parsed once into a VARIANT. A text counts as JSON only when it
 holds exactly one JSON value with nothing after it: the body is wrapped in
-brackets and the result must be a one-element array, which rejects both
-truncated text and trailing garbage.
+brackets and the result must be an array with an element 0 and no element
+1, which rejects both truncated text and trailing garbage. (A JSON null
+element is a VARIANT null, not a SQL null, so ``null`` bodies still count.)
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ FAILURE_PREFIX = "API request failed: "
 def json_value(body: Column) -> Column:
     """VARIANT of ``body`` when it is exactly one JSON value, else null."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    values = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(values) == 1, values[0])
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    return F.when(first.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull(), first)
 
 
 def as_object(value: Column) -> Column:

@@ -106,24 +106,41 @@ def _fixed_now(spark: SparkSession, stamp: Column) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+def classify_attempts(responses: DataFrame) -> DataFrame:
+    """One row per attempt: path, READY or FAIL, message and record count (bodies parsed once)."""
+    attempted = attempts(responses)
+    count = F.when(F.col("status") == "READY", F.size(envelope_records(F.col("_value")))).otherwise(F.lit(0))
+    return attempted.select("fetch_id", "tenant", "dataset", "logical_date", "fetched_at", "source_path", "status",
+                            "message", count.cast("bigint").alias("record_count"))
+
+
+def winning_attempts(classified: DataFrame) -> DataFrame:
+    """The fetch id of each path's READY attempt with the latest fetch time (ties: greatest id)."""
+    return (classified.where(F.col("status") == "READY").groupBy("source_path")
+            .agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")))
+
+
 def ingest_snapshots(spark: SparkSession, tables_dir: str, now: str | None = None,
                      folder: str | None = None) -> DataFrame:
     """Land every READY attempt's records and append one ledger row per attempt.
 
     Returns one row per attempt: path, READY or FAIL, record count, message
-    and load id. A later READY attempt for a path replaces its file.
+    and load id. A later READY attempt for a path replaces its file. Bodies
+    are parsed once to classify every attempt (the small result is written to
+    the run folder) and once more only for the attempts that are landed.
     """
     stamp = _fixed_now(spark, F.lit(now).cast("timestamp") if now else F.current_timestamp())
     folder = folder or run_folder(spark, "ingest_snapshots")
-    attempted = attempts(_responses(spark, tables_dir))
-    landing.write_json_arrays(landing_records(attempted), f"{folder}/landing").write.mode("overwrite").parquet(
-        f"{folder}/landed_files")
+    responses = _responses(spark, tables_dir)
+    classify_attempts(responses).write.mode("overwrite").parquet(f"{folder}/attempts")
+    classified = spark.read.parquet(f"{folder}/attempts")
+    winners = responses.join(winning_attempts(classified).select("fetch_id"), "fetch_id", "left_semi")
+    landing.write_json_arrays(landing_records(attempts(winners)), f"{folder}/landing").write.mode(
+        "overwrite").parquet(f"{folder}/landed_files")
     store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
-    rows = ledger_rows(attempted, stamp)
-    store.append(rows.drop("fetch_id").withColumnRenamed("load_id", "uuid"))
-    counts = F.when(F.col("status") == "READY", F.size(envelope_records(F.col("_value")))).otherwise(F.lit(0))
-    return attempted.select("fetch_id", "source_path", "status", counts.cast("bigint").alias("record_count"),
-                            "message", load_ids(F.col("fetch_id"), stamp).alias("load_id"))
+    store.append(ledger_rows(classified, stamp).drop("fetch_id").withColumnRenamed("load_id", "uuid"))
+    return classified.select("fetch_id", "source_path", "status", "record_count", "message",
+                             load_ids(F.col("fetch_id"), stamp).alias("load_id"))
 
 
 def failure_counts(ingested: DataFrame) -> DataFrame:
@@ -135,11 +152,16 @@ def landing_write(spark: SparkSession, tables_dir: str, folder: str | None = Non
     """Land every path's winning records, twice, and read the files back.
 
     Writing a second time must leave the same files, since each write
-    replaces a path's file rather than appending to it.
+    replaces a path's file rather than appending to it. The records are
+    computed once (winners only) and kept in the run folder for both writes.
     """
     folder = folder or run_folder(spark, "landing_write")
     root = f"{folder}/landing"
-    records = landing_records(attempts(_responses(spark, tables_dir)))
+    responses = _responses(spark, tables_dir)
+    winners = winning_attempts(classify_attempts(responses))
+    landing_records(attempts(responses.join(winners.select("fetch_id"), "fetch_id", "left_semi"))).write.mode(
+        "overwrite").parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
     for _ in range(2):
         landing.write_json_arrays(records, root).write.mode("overwrite").parquet(f"{folder}/landed_files")
     return landing.read_json_array_sizes(spark, root)

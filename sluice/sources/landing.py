@@ -110,10 +110,17 @@ def read_json_documents(spark: SparkSession, root: str, schema: StructType | str
 
 
 def read_json_array_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """(source_path, records): the array size of every landed file below ``root``."""
-    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(root)
-    return text.select(_relative_path(root).alias("source_path"),
-                       F.json_array_length("value").cast("bigint").alias("records"))
+    """(source_path, records): the array size of every landed file below ``root``.
+
+    A landed file is one line, so the binary-file source (one row per file)
+    reads it with less per-file overhead than the line-based text source.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.json").load(root))
+    bare = root.split("://", 1)[-1].replace("file:", "", 1).rstrip("/")
+    rel = F.substring(F.col("path"), F.locate(bare + "/", F.col("path")) + F.lit(len(bare) + 1), F.lit(1 << 30))
+    return files.select(rel.alias("source_path"),
+                        F.json_array_length(F.col("content").cast("string")).cast("bigint").alias("records"))
 
 
 def existing_paths(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:

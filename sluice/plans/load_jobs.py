@@ -187,7 +187,8 @@ def promote_roster(spark: SparkSession, tables_dir: str, now: str | None = None,
     before = store.current()
     claimed = ledger_claim(before, stamp).where(F.col("claimed")).select(*LEDGER_COLUMNS)
     store.append(claimed)
-    promoted = store.current().where((F.col("data_name") == "character/list") & (F.col("status") == "PROCESSING"))
+    promoted = _finish(spark, store.current().where(
+        (F.col("data_name") == "character/list") & (F.col("status") == "PROCESSING")), folder, "promoted_loads")
     paths = manifest(promoted, "character/list")
     docs = TableDocuments(read_table(spark, tables_dir, "roster_docs")).read(paths)
     staged = (flatten.flatten_character_list(docs).where(F.col("ocid").isNotNull())

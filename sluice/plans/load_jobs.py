@@ -82,7 +82,12 @@ def record_outcomes(store: LedgerStore, loads: DataFrame, outcomes: DataFrame, n
 
 
 def _finish(spark: SparkSession, outcomes: DataFrame, folder: str, name: str) -> DataFrame:
-    """Materialise a job's outcome rows once, to the run folder, and read them back."""
+    """Materialise rows once, to the run folder, and read them back.
+
+    Used for what must not change while the job runs: the loads it works on
+    (the ledger store it reads is appended to later in the same job) and
+    its outcome rows.
+    """
     outcomes.write.mode("overwrite").parquet(f"{folder}/{name}")
     return spark.read.parquet(f"{folder}/{name}")
 
@@ -93,7 +98,7 @@ def load_pending(spark: SparkSession, tables_dir: str, now: str | None = None,
     stamp = _now(spark, now)
     folder = folder or run_folder(spark, "load_pending")
     store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
-    loads = store.current().where(F.col("status") == "READY")
+    loads = _finish(spark, store.current().where(F.col("status") == "READY"), folder, "loads")
     outcomes = _finish(spark, stage_loads(loads, _sources(spark, tables_dir), folder), folder, "outcomes")
     record_outcomes(store, loads, outcomes, stamp)
     return outcomes
@@ -106,7 +111,7 @@ def load_named(spark: SparkSession, tables_dir: str, ids: DataFrame | None = Non
     folder = folder or run_folder(spark, "load_named")
     base = read_table(spark, tables_dir, "load_ledger")
     store = LedgerStore(spark, folder, base=base)
-    current = store.current()
+    current = _finish(spark, store.current(), folder, "ledger_before")
     wanted = (ids if ids is not None else caller_ids(base)).select("uuid").distinct()
     loads = current.join(wanted, "uuid", "left_semi")
     staged = _finish(spark, stage_loads(loads, _sources(spark, tables_dir), folder), folder, "outcomes")
@@ -184,7 +189,7 @@ def promote_roster(spark: SparkSession, tables_dir: str, now: str | None = None,
     stamp = _now(spark, now)
     folder = folder or run_folder(spark, "promote_roster")
     store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
-    before = store.current()
+    before = _finish(spark, store.current(), folder, "ledger_before")
     claimed = ledger_claim(before, stamp).where(F.col("claimed")).select(*LEDGER_COLUMNS)
     store.append(claimed)
     promoted = _finish(spark, store.current().where(

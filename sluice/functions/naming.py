@@ -33,8 +33,3 @@ def landing_key(dataset: Column, day: Column) -> Column:
 
 def landing_path(tenant: Column, dataset: Column, day: Column) -> Column:
     return F.concat(landing_bucket(tenant), F.lit("/"), landing_key(dataset, day))
-
-
-def path_bucket(path: Column) -> Column:
-    """The bucket part of a landing path (text before the first '/')."""
-    return F.substring_index(path, "/", 1)

@@ -9,7 +9,7 @@ per file, and failures are counted and returned, never swallowed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.json_body import envelope_records, json_value, response_error, truncate_message
@@ -58,21 +58,22 @@ def ledger_rows(attempted: DataFrame, now: Column) -> DataFrame:
         F.col("message").alias("msg"), now.alias("update_date"))
 
 
-def landing_records(attempted: DataFrame) -> DataFrame:
-    """Records of the winning attempt per path: the READY attempt with the latest fetch time.
+def file_records(attempted: DataFrame) -> DataFrame:
+    """(source_path, record_no, record) of READY attempts, each attempt being its path's only one.
 
-    Bodies are unwrapped once; a winner with no records still yields one row
-    with a null record, so its file is written as ``[]``. The winner is
-    picked with a window over the records of each path, the same
-    distribution the landing writer needs.
+    An attempt with no records still yields one row with a null record, so
+    its file is written as ``[]``.
     """
-    ready = attempted.where(F.col("status") == "READY")
-    rows = ready.select("source_path", "fetch_id", "fetched_at",
-                        F.posexplode_outer(envelope_records(F.col("_value"))).alias("record_no", "_r"))
-    latest = F.dense_rank().over(Window.partitionBy("source_path").orderBy(F.desc("fetched_at"), F.desc("fetch_id")))
-    return (rows.withColumn("_rank", latest).where(F.col("_rank") == 1)
-            .select("source_path", F.coalesce("record_no", F.lit(0)).cast("int").alias("record_no"),
-                    F.to_json("_r").alias("record")))
+    rows = attempted.where(F.col("status") == "READY").select(
+        "source_path", F.posexplode_outer(envelope_records(F.col("_value"))).alias("record_no", "_r"))
+    return rows.select("source_path", F.coalesce("record_no", F.lit(0)).cast("int").alias("record_no"),
+                       F.to_json("_r").alias("record"))
+
+
+def winner_records(responses: DataFrame, classified: DataFrame) -> DataFrame:
+    """Records of each path's winning attempt; only the winners' bodies are parsed again."""
+    winners = responses.join(winning_attempts(classified).select("fetch_id"), "fetch_id", "left_semi")
+    return file_records(attempts(winners))
 
 
 def landing_path(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,8 +135,7 @@ def ingest_snapshots(spark: SparkSession, tables_dir: str, now: str | None = Non
     responses = _responses(spark, tables_dir)
     classify_attempts(responses).write.mode("overwrite").parquet(f"{folder}/attempts")
     classified = spark.read.parquet(f"{folder}/attempts")
-    winners = responses.join(winning_attempts(classified).select("fetch_id"), "fetch_id", "left_semi")
-    landing.write_json_arrays(landing_records(attempts(winners)), f"{folder}/landing").write.mode(
+    landing.write_json_arrays(winner_records(responses, classified), f"{folder}/landing").write.mode(
         "overwrite").parquet(f"{folder}/landed_files")
     store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
     store.append(ledger_rows(classified, stamp).drop("fetch_id").withColumnRenamed("load_id", "uuid"))
@@ -158,9 +158,8 @@ def landing_write(spark: SparkSession, tables_dir: str, folder: str | None = Non
     folder = folder or run_folder(spark, "landing_write")
     root = f"{folder}/landing"
     responses = _responses(spark, tables_dir)
-    winners = winning_attempts(classify_attempts(responses))
-    landing_records(attempts(responses.join(winners.select("fetch_id"), "fetch_id", "left_semi"))).write.mode(
-        "overwrite").parquet(f"{folder}/records")
+    winner_records(responses, classify_attempts(responses)).write.mode("overwrite").parquet(
+        f"{folder}/records")
     records = spark.read.parquet(f"{folder}/records")
     for _ in range(2):
         landing.write_json_arrays(records, root).write.mode("overwrite").parquet(f"{folder}/landed_files")

@@ -50,6 +50,9 @@ def test_ingest_snapshots_lands_files_and_ledger_rows(spark):
             if raw["http_status"] not in (None, 200):
                 assert got.message.startswith(f"API request failed: {raw['http_status']}")
     assert len({r.load_id for r in result.values()}) == len(result)
+    counts = {r.status: r.attempts for r in snapshot_jobs.failure_counts(
+        snapshot_jobs.ingest_snapshots(spark, SF, now=NOW, folder=new_folder())).collect()}
+    assert counts == {"READY": sum(1 for v in want.values() if v[1]), "FAIL": sum(1 for v in want.values() if not v[1])}
 
     # the file of each path holds the records of its latest READY attempt
     latest = {}
@@ -135,7 +138,7 @@ def test_load_named_reports_unknown_ids_and_touches_only_named(spark):
     folder = new_folder()
     ledger = brute.table(SF, "load_ledger")
     named = [ledger[0]["uuid"], ledger[1]["uuid"], ledger[0]["uuid"], "no-such-load", ledger[2]["uuid"].upper()]
-    ids = spark.createDataFrame([(i,) for i in named], "uuid string")
+    ids = ledger_ops.ids_frame(spark, named)
     out = {r.uuid: r for r in load_jobs.load_named(spark, SF, ids=ids, now=NOW, folder=folder).collect()}
     assert len(out) == 4
     for bad in ("no-such-load", ledger[2]["uuid"].upper()):

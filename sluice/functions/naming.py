@@ -14,6 +14,7 @@ def table_name(dataset: Column) -> Column:
 
 
 def staging_table(dataset: Column) -> Column:
+    """``stg.stg_<table name>``, the staging table of a dataset."""
     return F.concat(F.lit(STAGING_PREFIX), table_name(dataset))
 
 
@@ -23,6 +24,7 @@ def needs_quoting(name: Column) -> Column:
 
 
 def landing_bucket(tenant: Column) -> Column:
+    """``landing-<tenant>``, the bucket a tenant's snapshots land in."""
     return F.concat(F.lit("landing-"), tenant)
 
 
@@ -32,4 +34,5 @@ def landing_key(dataset: Column, day: Column) -> Column:
 
 
 def landing_path(tenant: Column, dataset: Column, day: Column) -> Column:
+    """``landing-<tenant>/<dataset>/<yyyyMMdd>_data.json``, where a snapshot lands and what the ledger records."""
     return F.concat(landing_bucket(tenant), F.lit("/"), landing_key(dataset, day))

@@ -26,10 +26,12 @@ def flatten(docs: DataFrame, keep: list[str], array_col: str, outer: bool = Fals
 
 
 def flatten_character_list(docs: DataFrame) -> DataFrame:
+    """One row per account and listed character (source_path, account_id and the character's fields)."""
     return flatten(docs, ["source_path", "account_id"], ROSTER_ARRAY)
 
 
 def flatten_user_achievement(docs: DataFrame) -> DataFrame:
+    """One row per account and achievement element (source_path, account_id and the element's fields)."""
     return flatten(docs, ["source_path", "account_id"], ACHIEVEMENT_ARRAY)
 
 

@@ -27,12 +27,14 @@ def optional_list(text):
 
 
 def param_split(params: DataFrame) -> DataFrame:
+    """Names and dataset lists of each trigger as arrays, split on every comma."""
     names = split_list(F.col("character_name"))
     return params.select("run_id", names.alias("names"), optional_list(F.col("data_nm")).alias("datasets"),
                          F.size(names).cast("int").alias("n_names"))
 
 
 def date_defaults(params: DataFrame) -> DataFrame:
+    """Each trigger's date bounds as text, an empty bound taking the trigger's day."""
     return params.select("run_id", default_bound(F.col("from_date"), F.col("logical_date")).alias("from_text"),
                          default_bound(F.col("to_date"), F.col("logical_date")).alias("to_text"))
 
@@ -49,6 +51,7 @@ def with_date_bounds(params: DataFrame) -> DataFrame:
 
 
 def date_range_validate(params: DataFrame) -> DataFrame:
+    """Parsed bounds of each trigger and the first rule they break, if any."""
     return with_date_bounds(params).select("run_id", "from_day", "to_day", "error")
 
 
@@ -67,6 +70,7 @@ def dataset_list(catalogue: Catalogue):
 
 
 def dataset_select(params: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """One row per trigger and dataset position of its resolved dataset list."""
     return params.select("run_id", F.posexplode(dataset_list(catalogue)).alias("position", "dataset")).select(
         "run_id", F.col("position").cast("int").alias("position"), "dataset")
 

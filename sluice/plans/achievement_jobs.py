@@ -18,10 +18,12 @@ def flatten_user_achievement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def achievement_unlocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Achievements new in an account's set compared with its previous snapshot day."""
     return achievements.achievement_unlocks(achievements.achievements_per_day(_docs(spark, tables_dir)))
 
 
 def achievement_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten accounts by total achievement points on each snapshot day."""
     return achievements.achievement_leaderboard(achievements.achievements_per_day(_docs(spark, tables_dir)))
 
 

@@ -38,30 +38,37 @@ def _plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def param_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and dataset lists of every trigger, split without trimming."""
     return planning.param_split(_params(spark, tables_dir))
 
 
 def date_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date bounds of every trigger with empty ones defaulted to its day."""
     return planning.date_defaults(_params(spark, tables_dir))
 
 
 def date_range_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each trigger's bounds parse, are ordered and do not pass its day."""
     return planning.date_range_validate(_params(spark, tables_dir))
 
 
 def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day of every valid trigger's range."""
     return planning.date_spine(_params(spark, tables_dir))
 
 
 def dataset_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trigger's datasets: as typed, or all backfill datasets when none are given."""
     return planning.dataset_select(_params(spark, tables_dir), _catalogue(spark, tables_dir))
 
 
 def resolve_entity_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested name with the smallest character id holding it, or an error."""
     return planning.resolve_entity_id(_params(spark, tables_dir), read_table(spark, tables_dir, "character_roster"))
 
 
 def request_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolved names x days x datasets of every valid trigger."""
     return planning.request_grid(_params(spark, tables_dir), read_table(spark, tables_dir, "character_roster"),
                                  _catalogue(spark, tables_dir))
 
@@ -85,6 +92,7 @@ def plan_backfill(spark: SparkSession, tables_dir: str, kafka: dict | None = Non
 
 
 def message_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every planned request as a keyed topic message."""
     return encode_requests(_plan(spark, tables_dir))
 
 

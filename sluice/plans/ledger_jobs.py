@@ -33,14 +33,17 @@ def caller_ids(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads waiting to be staged (status READY)."""
     return ops.ledger_pending(_ledger(spark, tables_dir))
 
 
 def ledger_backlog(spark: SparkSession, tables_dir: str, statuses=("READY", "STAGING")) -> DataFrame:
+    """Loads per waiting status, 0 for a status with none, for a sensor deciding whether to run."""
     return ops.ledger_backlog(_ledger(spark, tables_dir), list(statuses))
 
 
 def ledger_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table name, day and path of every named load, or an error for ids the ledger lacks."""
     ledger = _ledger(spark, tables_dir)
     return ops.ledger_lookup(ledger, caller_ids(ledger))
 
@@ -60,15 +63,18 @@ def ledger_mark_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_claim(spark: SparkSession, tables_dir: str, now: str | None = None) -> DataFrame:
+    """The ledger after claiming every STAGING load for promotion."""
     stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
     return ops.ledger_claim(_ledger(spark, tables_dir), stamp).select("uuid", "status", "update_date", "claimed")
 
 
 def ledger_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed attempts per dataset, day and error class."""
     return ops.ledger_failure_summary(_ledger(spark, tables_dir))
 
 
 def duplicate_landed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths recorded by several ledger rows, which would be staged twice."""
     return ops.duplicate_landed_loads(_ledger(spark, tables_dir))
 
 

@@ -77,6 +77,7 @@ def winner_records(responses: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 def landing_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bucket, object key and path where each snapshot fetch lands."""
     responses = _responses(spark, tables_dir)
     bucket = landing_bucket(F.col("tenant"))
     key = landing_key(F.col("dataset"), F.col("logical_date"))
@@ -85,6 +86,7 @@ def landing_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records each successful snapshot response stands for, numbered within the response."""
     return unwrapped_records(attempts(_responses(spark, tables_dir))).select("fetch_id", "record_no", "record")
 
 

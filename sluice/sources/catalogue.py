@@ -43,6 +43,7 @@ class Catalogue:
 
 
 def load_catalogue(catalogue: DataFrame) -> Catalogue:
+    """Read the catalogue on the driver after checking it is configuration-sized."""
     rows = catalogue.select("dataset", "family", "array_column", "skill_grades").limit(MAX_CATALOGUE_ROWS + 1).collect()
     if len(rows) > MAX_CATALOGUE_ROWS:
         raise ValueError(f"dataset catalogue exceeds {MAX_CATALOGUE_ROWS} rows; it is meant to be configuration")

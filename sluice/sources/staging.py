@@ -22,6 +22,7 @@ PARTITION = "snapshot_date"
 
 
 def staging_location(root: str, table: str) -> str:
+    """Folder of a dataset's staging table below ``root``."""
     return f"{root.rstrip('/')}/stg_{table}"
 
 
@@ -52,4 +53,5 @@ def write_staging(rows: DataFrame, root: str, table: str) -> None:
 
 
 def read_staging(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A staging table as written, with ``snapshot_date`` read back from its partitions."""
     return spark.read.parquet(staging_location(root, table))

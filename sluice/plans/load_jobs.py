@@ -8,6 +8,8 @@ records STAGING or FAIL for every load as new ledger versions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from sluice.plans.ledger_jobs import caller_ids
 from sluice.session import run_folder
 from sluice.sources import landing, staging
 from sluice.sources.documents import ROSTER_DOC_SCHEMA, TableDocuments
+from sluice.sources.landing import CORRUPT
 from sluice.sources.ledger_store import LedgerStore
 from sluice.sources.tables import read_table
 
@@ -50,26 +53,43 @@ def stage_loads(loads: DataFrame, sources: dict, staging_root: str) -> DataFrame
     """Stage the files ``loads`` name; one outcome row per load (uuid, source_path, new_status, staged_rows, message).
 
     Each path is read and staged once, tagged with its newest load, however
-    many loads name it; every load of the path reports the same count.
+    many loads name it; every load of the path reports the same count. A
+    missing file, or one that does not parse, fails its loads and leaves the
+    others to proceed.
     """
     outcomes = []
     for dataset, (table, array_col, _) in FLATTENINGS.items():
         paths = manifest(loads, dataset)
         docs = sources[dataset].read(paths)
+        bad = None
+        if CORRUPT in docs.columns:
+            # raw JSON is parsed once into the run folder; staging and counts read that copy
+            parsed = f"{staging_root.rstrip('/')}/_parsed_{table}_{uuid.uuid4().hex[:12]}"
+            docs.write.mode("overwrite").parquet(parsed)
+            docs = loads.sparkSession.read.parquet(parsed)
+            bad = (docs.groupBy("source_path").agg(F.max(F.col(CORRUPT).isNotNull()).alias("_bad"))
+                   .where(F.col("_bad")))
+            docs = docs.join(bad.select("source_path"), "source_path", "left_anti").drop(CORRUPT)
         rows = (flatten.flatten(docs, ["source_path", "account_id"], array_col)
                 .join(paths.select("source_path", "load_id", "snapshot_date"), "source_path"))
         staging.write_staging(rows, staging_root, table)
-        outcomes.append(docs.groupBy("source_path").agg(
+        counts = docs.groupBy("source_path").agg(
             F.sum(F.coalesce(flatten.array_size(array_col), F.lit(0))).cast("bigint").alias("staged_rows"))
-            .withColumn("data_name", F.lit(dataset)))
+        if bad is not None:
+            counts = counts.join(bad, "source_path", "full")
+        else:
+            counts = counts.withColumn("_bad", F.lit(None).cast("boolean"))
+        outcomes.append(counts.withColumn("data_name", F.lit(dataset)))
     counts = outcomes[0].unionByName(outcomes[1])
     joined = loads.join(counts, ["data_name", "source_path"], "left")
     known = F.col("data_name").isin(list(FLATTENINGS))
     message = (F.when(~known, F.lit("unknown dataset"))
+               .when(F.coalesce("_bad", F.lit(False)), F.lit("unreadable file"))
                .when(F.col("staged_rows").isNull(), F.lit("missing file")))
     return joined.select("uuid", "source_path",
                          F.when(message.isNull(), F.lit("STAGING")).otherwise(F.lit("FAIL")).alias("new_status"),
-                         F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
+                         F.when(message.isNull(), F.col("staged_rows")).otherwise(F.lit(0)).cast("bigint")
+                         .alias("staged_rows"),
                          message.alias("message"))
 
 

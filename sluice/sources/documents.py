@@ -30,8 +30,10 @@ class LandedFiles:
     """Documents in landed JSON array files below ``root``, read with an explicit schema.
 
     Paths without a file are left out (``missing`` lists them) rather than
-    failing the scan. The path list handed to the reader is the manifest of
-    one staging run, one entry per file.
+    failing the scan. A file that does not parse yields rows with a
+    ``_corrupt_record`` column set, which staging turns into a failed load.
+    The path list handed to the reader is the manifest of one staging run,
+    one entry per file.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
@@ -47,5 +49,5 @@ class LandedFiles:
     def read(self, paths: DataFrame) -> DataFrame:
         present = [r.source_path for r in self.existing(paths).toLocalIterator()]
         if not present:
-            return self.spark.createDataFrame([], f"{self.schema}, source_path string")
-        return landing.read_json_documents(self.spark, self.root, self.schema, present)
+            return self.spark.createDataFrame([], f"{self.schema}, {landing.CORRUPT} string, source_path string")
+        return landing.read_json_documents(self.spark, self.root, self.schema, present, keep_corrupt=True)

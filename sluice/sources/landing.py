@@ -98,10 +98,22 @@ def _relative_path(root: str):
     return F.substring(file_path, F.locate(bare + "/", file_path) + F.lit(len(bare) + 1), F.lit(1 << 30))
 
 
+CORRUPT = "_corrupt_record"
+
+
 def read_json_documents(spark: SparkSession, root: str, schema: StructType | str,
-                        paths: list[str] | None = None) -> DataFrame:
-    """Documents of landed files below ``root`` with an explicit schema, plus their ``source_path``."""
+                        paths: list[str] | None = None, keep_corrupt: bool = False) -> DataFrame:
+    """Documents of landed files below ``root`` with an explicit schema, plus their ``source_path``.
+
+    With ``keep_corrupt`` (``schema`` given as DDL text) a line that does not
+    parse, such as a truncated file, yields a row whose ``_corrupt_record``
+    holds the text, so its file can be failed rather than staged as empty.
+    """
+    if keep_corrupt:
+        schema = f"{schema}, {CORRUPT} string"
     reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
+    if keep_corrupt:
+        reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
     if paths is None:
         df = reader.option("recursiveFileLookup", "true").json(root)
     else:

@@ -51,3 +51,49 @@ def test_paced_fetch_respects_the_rate_and_keeps_every_request(spark):
     assert all(r.http_status == 200 for r in rows if r.id != 999)
     # each task makes at most rate / parallelism calls per second
     assert elapsed >= (n / rate) * 0.6
+
+
+def test_staging_from_files_fails_unreadable_and_missing_files(spark):
+    import os
+
+    from sluice.sources.documents import ACHIEVEMENT_DOC_SCHEMA
+
+    folder = tempfile.mkdtemp()
+    load_jobs.json_scan_documents(spark, SF, folder=folder).count()
+    root = f"{folder}/landing"
+    docs = brute.table(SF, "roster_docs")
+    paths = sorted({d["source_path"] for d in docs})[:3]
+    # deliberately truncate one landed file, as an interrupted upload would
+    with open(os.path.join(root, paths[0]), "r+", encoding="utf-8") as fh:
+        text = fh.read()
+        fh.seek(0)
+        fh.write(text[: len(text) // 2])
+        fh.truncate()
+    missing = "landing-nobody/character/list/20240101_data.json"
+    rows = [(f"id-{i}", "character/list", p[-18:-10], p, "READY", "", None) for i, p in enumerate(paths + [missing])]
+    loads = spark.createDataFrame(rows, "uuid string, data_name string, date_info string, source_path string, "
+                                        "status string, msg string, update_date timestamp")
+    sources = {"character/list": LandedFiles(spark, root, ROSTER_DOC_SCHEMA),
+               "user/achievement": LandedFiles(spark, root, ACHIEVEMENT_DOC_SCHEMA)}
+    out = {r.source_path: r for r in load_jobs.stage_loads(loads, sources, f"{folder}/stg").collect()}
+    assert (out[paths[0]].new_status, out[paths[0]].message) == ("FAIL", "unreadable file")
+    assert (out[missing].new_status, out[missing].message) == ("FAIL", "missing file")
+    for p in paths[1:]:
+        want = sum(len(d["character_list"] or []) for d in docs if d["source_path"] == p)
+        assert (out[p].new_status, out[p].staged_rows) == ("STAGING", want)
+    staged = spark.read.parquet(f"{folder}/stg/stg_character_list")
+    assert {r.source_path for r in staged.select("source_path").distinct().collect()} <= set(paths[1:])
+
+
+def test_rerun_after_a_crash_between_staging_and_ledger(spark):
+    from sluice.sources.ledger_store import LedgerStore
+    from sluice.sources.tables import read_table
+
+    folder = tempfile.mkdtemp()
+    store = LedgerStore(spark, folder, base=read_table(spark, SF, "load_ledger"))
+    ready = store.current().where(F.col("status") == "READY")
+    load_jobs.stage_loads(ready, load_jobs._sources(spark, SF), folder).collect()  # staged, ledger never updated
+    first = spark.read.parquet(f"{folder}/stg_character_list").count()
+    out = load_jobs.load_pending(spark, SF, now="2024-05-01 00:00:00", folder=folder).collect()
+    assert spark.read.parquet(f"{folder}/stg_character_list").count() == first
+    assert {r.uuid for r in out} == {r.uuid for r in ready.collect()}

@@ -3,10 +3,12 @@
 Bodies are parsed into a VARIANT. A text counts as JSON only when it holds
 exactly one JSON value with nothing after it. The parser stops at the end
 of the first complete value and ignores what follows, so the body X is
-parsed inside two wrappers: ``[X,0]`` must give exactly two elements, the
-second 0, and ``[0,X]`` exactly two elements, the first 0. Text after a
-complete value either closes a wrapper early (fewer elements) or adds
-elements (more), so it fails one of the two; truncated text fails both.
+checked inside two wrappers: ``[X,0]`` must hold exactly two elements
+(counted by a streaming parser, no VARIANT built) and ``[0,X]`` must parse
+to exactly two elements, the second being the value. Text after a complete
+value either closes the first wrapper early (fewer elements) or adds
+elements to the second (more), so it fails one of the two; truncated text
+fails both.
 (A JSON null element is a VARIANT null, not a SQL null, so ``null`` bodies
 count as JSON.)
 """
@@ -21,18 +23,10 @@ FAILURE_PREFIX = "API request failed: "
 
 def json_value(body: Column) -> Column:
     """VARIANT of ``body`` when it is exactly one JSON value, else null."""
-    before = F.try_parse_json(F.concat(F.lit("[0,"), body, F.lit("]")))
-    after = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-
-    def element(wrapped, i):
-        return F.try_variant_get(wrapped, f"$[{i}]", "variant")
-
-    def is_zero(value):
-        return F.coalesce(F.try_variant_get(value, "$", "string") == F.lit("0"), F.lit(False))
-
-    exact = (element(before, 1).isNotNull() & element(before, 2).isNull() & is_zero(element(before, 0))
-             & element(after, 1).isNotNull() & element(after, 2).isNull() & is_zero(element(after, 1)))
-    return F.when(exact, element(before, 1))
+    closes = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+    wrapped = F.try_parse_json(F.concat(F.lit("[0,"), body, F.lit("]")))
+    value = F.try_variant_get(wrapped, "$[1]", "variant")
+    return F.when(closes & value.isNotNull() & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), value)
 
 
 def as_object(value: Column) -> Column:

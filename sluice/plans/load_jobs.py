@@ -49,6 +49,24 @@ def manifest(loads: DataFrame, dataset: str) -> DataFrame:
     return newest.join(days, "source_path").withColumn("snapshot_date", F.to_date("date_info", "yyyyMMdd"))
 
 
+def split_unreadable(docs: DataFrame, aside: str) -> tuple[DataFrame, DataFrame | None]:
+    """Documents of readable files, and the paths of files that did not parse (``_bad``).
+
+    Documents read from raw JSON carry ``_corrupt_record``; they are parsed
+    once into ``aside`` so that staging and counting read that copy (Spark
+    also refuses queries on raw JSON that use only the corrupt-record
+    column). Documents from a table have no such column and pass through.
+    """
+    if CORRUPT not in docs.columns:
+        return docs, None
+    folder = f"{aside}_{uuid.uuid4().hex[:12]}"
+    docs.write.mode("overwrite").parquet(folder)
+    parsed = docs.sparkSession.read.parquet(folder)
+    bad = (parsed.groupBy("source_path").agg(F.max(F.col(CORRUPT).isNotNull()).alias("_bad"))
+           .where(F.col("_bad")))
+    return parsed.join(bad.select("source_path"), "source_path", "left_anti").drop(CORRUPT), bad
+
+
 def stage_loads(loads: DataFrame, sources: dict, staging_root: str) -> DataFrame:
     """Stage the files ``loads`` name; one outcome row per load (uuid, source_path, new_status, staged_rows, message).
 
@@ -60,16 +78,7 @@ def stage_loads(loads: DataFrame, sources: dict, staging_root: str) -> DataFrame
     outcomes = []
     for dataset, (table, array_col, _) in FLATTENINGS.items():
         paths = manifest(loads, dataset)
-        docs = sources[dataset].read(paths)
-        bad = None
-        if CORRUPT in docs.columns:
-            # raw JSON is parsed once into the run folder; staging and counts read that copy
-            parsed = f"{staging_root.rstrip('/')}/_parsed_{table}_{uuid.uuid4().hex[:12]}"
-            docs.write.mode("overwrite").parquet(parsed)
-            docs = loads.sparkSession.read.parquet(parsed)
-            bad = (docs.groupBy("source_path").agg(F.max(F.col(CORRUPT).isNotNull()).alias("_bad"))
-                   .where(F.col("_bad")))
-            docs = docs.join(bad.select("source_path"), "source_path", "left_anti").drop(CORRUPT)
+        docs, bad = split_unreadable(sources[dataset].read(paths), f"{staging_root.rstrip('/')}/_parsed_{table}")
         rows = (flatten.flatten(docs, ["source_path", "account_id"], array_col)
                 .join(paths.select("source_path", "load_id", "snapshot_date"), "source_path"))
         staging.write_staging(rows, staging_root, table)

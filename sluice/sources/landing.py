@@ -138,12 +138,31 @@ def read_json_array_sizes(spark: SparkSession, root: str) -> DataFrame:
 def existing_paths(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:
     """The subset of ``paths`` (a source_path column) that has a landed file below ``root``.
 
-    File names are listed by Spark's binary-file source without reading
-    their content, then joined, so a missing path never fails a scan.
+    Only the folders of the datasets the manifest names are listed, and only
+    file names of its days are kept (the distinct dataset and day pairs are
+    the one thing collected to the driver). File names are listed by the
+    binary-file source without reading content, then joined, so a missing
+    path never fails a scan.
     """
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.json").load(root)
-              .select(F.col("path").alias("_path")))
+    parts = F.regexp_extract("source_path", r"^[^/]+/(.+)/([0-9]{8})_data\.json$", 1)
+    days = F.regexp_extract("source_path", r"^[^/]+/(.+)/([0-9]{8})_data\.json$", 2)
+    wanted = paths.select("source_path", parts.alias("_dataset"), days.alias("_day"))
+    plan = {}
+    for row in wanted.select("_dataset", "_day").distinct().toLocalIterator():
+        plan.setdefault(row["_dataset"], set()).add(row["_day"])
     bare = root.split("://", 1)[-1].replace("file:", "", 1).rstrip("/")
+    found = None
+    for dataset, day_set in plan.items():
+        names = "{" + ",".join(sorted(f"{d}_data.json" for d in day_set)) + "}"
+        try:
+            listed = (spark.read.format("binaryFile").option("pathGlobFilter", names)
+                      .load(f"{root.rstrip('/')}/*/{dataset}").select(F.col("path").alias("_path")))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                continue
+            raise
+        found = listed if found is None else found.unionByName(listed)
+    if found is None:
+        return wanted.select("source_path").limit(0)
     rel = F.substring(F.col("_path"), F.locate(bare + "/", F.col("_path")) + F.lit(len(bare) + 1), F.lit(1 << 30))
-    return paths.join(listed.select(rel.alias("source_path")), "source_path", "left_semi")
+    return wanted.select("source_path").join(found.select(rel.alias("source_path")), "source_path", "left_semi")

@@ -4,7 +4,10 @@ Parquet files cannot be updated in place, so a status change appends a new
 version of the row; the current ledger is the newest version of each id.
 The given base table is version 0 and is never rewritten. Each write uses a
 version number taken once on the driver, so a retried task writes the same
-rows again and the current state does not change.
+rows again and the current state does not change. ``compact`` writes the
+current state as a snapshot; reads then start from the newest snapshot and
+only the versions written after it, so the log does not slow reads down as
+it grows.
 """
 
 from __future__ import annotations
@@ -23,23 +26,32 @@ class LedgerStore:
         self.root = root.rstrip("/")
         self.base = base
         self._versions = f"{self.root}/ledger_versions"
+        self._snapshots = f"{self.root}/ledger_snapshots"
 
-    def _written(self) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._versions)
+            return self.spark.read.parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
 
+    def _written(self) -> DataFrame | None:
+        return self._read(self._versions)
+
     def versions(self) -> DataFrame:
-        """Every stored row version with its ``version`` number (0 for the base table)."""
+        """Stored row versions with their ``version`` number, from the newest snapshot on (else from the base)."""
         parts = []
-        if self.base is not None:
+        snapshots = self._read(self._snapshots)
+        latest = snapshots.agg(F.max("snapshot")).first()[0] if snapshots is not None else None
+        if latest is not None:
+            parts.append(snapshots.where(F.col("snapshot") == latest).select(*LEDGER_COLUMNS, "version"))
+        elif self.base is not None:
             parts.append(self.base.select(*LEDGER_COLUMNS, F.lit(0).cast("bigint").alias("version")))
         written = self._written()
         if written is not None:
-            parts.append(written.select(*LEDGER_COLUMNS, "version"))
+            newer = written if latest is None else written.where(F.col("version") > latest)
+            parts.append(newer.select(*LEDGER_COLUMNS, "version"))
         if not parts:
             schema = ("uuid string, data_name string, date_info string, source_path string, status string, "
                       "msg string, update_date timestamp, version bigint")
@@ -54,6 +66,14 @@ class LedgerStore:
         newest = F.max_by(F.struct(*LEDGER_COLUMNS[1:]), F.struct("version", "update_date")).alias("_row")
         return self.versions().groupBy("uuid").agg(newest).select("uuid", "_row.*")
 
+    def compact(self) -> int:
+        """Write the current state as a snapshot that later reads start from; returns its number."""
+        snapshot = time.time_ns() // 1000
+        newest = F.max_by(F.struct(*LEDGER_COLUMNS[1:], "version"), F.struct("version", "update_date")).alias("_row")
+        state = self.versions().groupBy("uuid").agg(newest).select("uuid", "_row.*")
+        state.write.mode("overwrite").parquet(f"{self._snapshots}/snapshot={snapshot}")
+        return snapshot
+
     def append(self, rows: DataFrame) -> int:
         """Append new row versions (ledger columns); returns the version number used."""
         version = time.time_ns() // 1000

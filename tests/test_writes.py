@@ -195,3 +195,19 @@ def dt_date(*args):
     import datetime
 
     return datetime.date(*args)
+
+
+def test_ledger_compaction_keeps_the_current_state(spark):
+    folder = new_folder()
+    store = LedgerStore(spark, folder, base=read_table(spark, SF, "load_ledger"))
+    ready = store.current().where(F.col("status") == "READY").limit(10)
+    first = ready.withColumn("status", F.lit("STAGING")).collect()
+    store.append(spark.createDataFrame(first, ready.schema))
+    before = sorted(tuple(r) for r in store.current().collect())
+    store.compact()
+    assert sorted(tuple(r) for r in store.current().collect()) == before
+    assert store.versions().count() == len(before)
+    later = spark.createDataFrame([r.asDict() | {"status": "DONE"} for r in first[:3]], ready.schema)
+    store.append(later)
+    after = {r.uuid: r.status for r in store.current().collect()}
+    assert [after[r.uuid] for r in first] == ["DONE"] * 3 + ["STAGING"] * 7

@@ -62,7 +62,10 @@ def shared_root(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="sluice-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            pass  # some sessions refuse core settings at run time; the context's checkpoint folder below suffices
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

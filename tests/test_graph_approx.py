@@ -81,3 +81,16 @@ def test_approx_quantiles_hit_the_promised_rank(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * n, 0 if n <= 100 else 1)
+
+
+def test_reach_from_merged_daily_sketches(spark):
+    got = {r.world_name: r.approx_characters for r in roster_jobs.world_character_reach(spark, SF).collect()}
+    exact = {}
+    for d in brute.table(SF, "roster_docs"):
+        for e in d["character_list"] or []:
+            if e and e["ocid"]:
+                exact.setdefault(e["world_name"], set()).add(e["ocid"])
+    assert set(got) == set(exact)
+    for world, ids in exact.items():
+        n = len(ids)
+        assert (got[world] == n) if n <= 20 else abs(got[world] - n) <= 0.05 * n

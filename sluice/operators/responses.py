@@ -22,15 +22,23 @@ REQUEST_KEY = ["run_id", "ocid", "dataset", "request_date", "skill_grade"]
 
 
 def with_parsed(responses: DataFrame) -> DataFrame:
-    """Adds ``_value`` (the body as VARIANT, null unless it is one JSON value) and ``_object``."""
-    return evaluated_once(responses.withColumn("_value", json_value(F.col("body")))
-                          .withColumn("_object", as_object(F.col("_value"))))
+    """Adds ``_value`` and ``_object``: the body as VARIANT and as object members, for status-200 rows.
+
+    Other rows are never usable whatever their body says, so they are not
+    parsed and both columns are null; so are bodies that are not one JSON
+    value (``_object`` also for values other than objects).
+    """
+    value = F.when(F.col("http_status") == 200, json_value(F.col("body")))
+    return evaluated_once(responses.withColumn("_value", value).withColumn("_object", as_object(F.col("_value"))))
 
 
 def response_classify(responses: DataFrame) -> DataFrame:
-    """ok for status 200 with a JSON body; otherwise the reason, with the full text."""
-    parsed = evaluated_once(responses.select("response_id", "http_status", "body")
-                            .withColumn("_value", json_value(F.col("body"))))
+    """ok for status 200 with a JSON body; otherwise the reason, with the full text.
+
+    Only status-200 bodies are parsed; the others fail on their status alone.
+    """
+    parsed = evaluated_once(responses.select("response_id", "http_status", "body").withColumn(
+        "_value", F.when(F.col("http_status") == 200, json_value(F.col("body")))))
     error = response_error(F.col("http_status"), F.col("body"), F.col("_value"))
     return parsed.select("response_id", error.isNull().alias("ok"), "http_status", error.alias("error"))
 
@@ -44,8 +52,11 @@ def error_truncate(responses: DataFrame, limit: int = 2000) -> DataFrame:
 
 
 def successful_objects(responses: DataFrame) -> DataFrame:
-    """Rows with status 200 whose body is a JSON object (``_object`` holds its members)."""
-    return with_parsed(responses).where((F.col("http_status") == 200) & F.col("_object").isNotNull())
+    """Rows with status 200 whose body is a JSON object (``_object`` holds its members).
+
+    The status filter comes first and reaches the scan, so error pages are never parsed.
+    """
+    return with_parsed(responses.where(F.col("http_status") == 200)).where(F.col("_object").isNotNull())
 
 
 def inject_entity_id(responses: DataFrame) -> DataFrame:
@@ -71,9 +82,9 @@ def enriched_record(obj, entity_id, fetched_at):
 
 def group_responses(responses: DataFrame) -> DataFrame:
     """Records per target table: an array body adds its elements, any other JSON value one."""
-    parsed = evaluated_once(responses.select("dataset", "http_status", "body")
+    parsed = evaluated_once(responses.select("dataset", "http_status", "body").where(F.col("http_status") == 200)
                             .withColumn("_value", json_value(F.col("body"))))
-    return (parsed.where((F.col("http_status") == 200) & F.col("_value").isNotNull())
+    return (parsed.where(F.col("_value").isNotNull())
             .groupBy(table_name(F.col("dataset")).alias("table_name"))
             .agg(F.count(F.lit(1)).alias("responses"),
                  F.sum(body_record_count(F.col("_value"))).cast("bigint").alias("records")))
@@ -82,7 +93,7 @@ def group_responses(responses: DataFrame) -> DataFrame:
 def response_error_rates(responses: DataFrame) -> DataFrame:
     """Per dataset: calls, successes, throttles, server errors and missing answers."""
     status = F.col("http_status")
-    ok = (status == 200) & json_value(F.col("body")).isNotNull()
+    ok = F.coalesce(F.when(status == 200, json_value(F.col("body")).isNotNull()), F.lit(False))
 
     def n(cond):
         return F.count(F.when(cond, F.lit(1)))

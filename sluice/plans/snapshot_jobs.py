@@ -27,7 +27,8 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attempts(responses: DataFrame) -> DataFrame:
     """Each attempt with its landing path, parsed body (``_value``), status and message."""
-    parsed = evaluated_once(responses.withColumn("_value", json_value(F.col("body"))))
+    parsed = evaluated_once(responses.withColumn(
+        "_value", F.when(F.col("http_status") == 200, json_value(F.col("body")))))
     error = response_error(F.col("http_status"), F.col("body"), F.col("_value"))
     return parsed.select(
         "*", landing_path_of(F.col("tenant"), F.col("dataset"), F.col("logical_date")).alias("source_path"),

@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     # streaming de-duplication and running counts keep state per key; RocksDB spills it to local disk
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # commit each batch's state changes as a changelog instead of snapshotting the whole store
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -35,3 +35,11 @@ def test_report_jobs_run_no_python(spark):
 def test_scan_reads_only_needed_columns(spark):
     text = plan_text(response_jobs.response_error_rates(spark, SF))
     assert "ReadSchema: struct<dataset:string,http_status:int,body:string>" in text
+
+
+def test_filter_on_decoded_messages_stays_above_the_decode(spark):
+    from sluice.plans import topic_jobs
+
+    text = plan_text(topic_jobs.message_redeliveries(spark, SF))
+    # the filter tests the decoded error column; it is not rewritten into a second decode below it
+    assert "Filter isnull(error#" in text and "Generate inline" in text

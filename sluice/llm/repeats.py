@@ -182,7 +182,8 @@ def _covered(docs: DataFrame) -> DataFrame:
             yield batch_of(rows, batch.column("doc_id").type)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first: dict[bytes, tuple] = {}
+        first: dict[bytes, tuple] = {}  # segments that share their seed with different ones
+        own: dict[bytes, tuple] = {}  # those of the current seed
         seed = like = None
 
         def found() -> pa.RecordBatch:
@@ -198,12 +199,19 @@ def _covered(docs: DataFrame) -> DataFrame:
                 if words is None:
                     rows.append((key, *place, None))
                     continue
-                if key != seed and len(first) > SEGMENTS_AT_ONCE:
-                    yield found()
-                seed = key
-                if first.setdefault(words, tuple(place)) != tuple(place):  # rows come in order
+                if key != seed:
+                    if len(own) > 1:  # a segment alone with its seed shares no window with another
+                        first.update(own)
+                    own.clear()
+                    seed = key
+                    if len(first) > SEGMENTS_AT_ONCE:
+                        yield found()
+                place = tuple(place)
+                if own.setdefault(words, place) != place:  # rows come in order
                     rows.append((key, *place, None))
             yield batch_of(rows, like)
+        if len(own) > 1:
+            first.update(own)
         if first:
             yield found()
 

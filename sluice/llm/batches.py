@@ -42,6 +42,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4_000_00
             yield batch.slice(start)
 
 
+def joined(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``rows`` rows, but for the last; for short rows that numpy handles together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def raw_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The column's strings as UTF-8 bytes, null as empty."""
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]

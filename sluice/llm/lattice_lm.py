@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.batches import lowered_words, map_batches, raw_texts, slices
+from sluice.llm.batches import joined, lowered_words, map_batches, raw_texts, slices
 from sluice.llm.int_table import IntTable
 from sluice.llm.pieces import SPACE, Pieces, read_pieces
 from sluice.llm.tables import stored
@@ -38,6 +38,7 @@ LONGEST_FREQUENT = 64
 #: Weight, in tokens, of the vocabulary's own scores against what the training documents show.
 PRIOR = 1000.0
 CELLS = 1 << 19
+WORDS_AT_ONCE = 100_000
 DISTINCT_AT_ONCE = 400_000
 
 
@@ -177,7 +178,7 @@ def fit_scores(words: DataFrame, pieces: Pieces, ends: int, passes: int = PASSES
         def work(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             names, scores = sent.value
             expected = np.zeros(len(scores))
-            for batch in batches:
+            for batch in joined(batches, WORDS_AT_ONCE):
                 weights = np.ones(batch.num_rows)  # unseen words resemble distinct words, not running text
                 expected += _lattice(names).score(_spelled(batch.column("word")), scores[:-1], scores[-1], weights)[1]
             held = np.flatnonzero(expected)
@@ -214,7 +215,7 @@ def score_texts(docs: DataFrame, learn, model_file: str, passes: int = PASSES) -
 
     def score_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, own, single = sent.value
-        for batch in batches:
+        for batch in joined(batches, WORDS_AT_ONCE):
             spelled = _lattice(names).score(_spelled(batch.column("word")), own, single)[0] + math.log(free)
             counted = np.maximum(batch.column("n").to_numpy() - DISCOUNT, 1e-300) / tokens
             found = np.logaddexp(spelled, np.log(counted)) / math.log(10)

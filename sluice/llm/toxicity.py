@@ -58,19 +58,21 @@ class Severity:
         return 1 / (1 + np.exp(np.clip(np.array(self.thresholds) - np.asarray(score)[:, None], -500, 500)))
 
 
-def fit_grades(values: np.ndarray, grades: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
+def fit_grades(rows_held: np.ndarray, features: np.ndarray, values: np.ndarray, n_features: int, grades: np.ndarray,
+               steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the penalised likelihood of ``grades`` (0, 1, ... as many as needed).
 
+    The first three arrays list the features that documents hold: document, feature and value.
     Thresholds are kept in order by learning the first one and the logarithms of their distances. Adam steps.
     """
     n, top = len(grades), max(1, int(grades.max(initial=0)))
-    params = np.concatenate([np.zeros(values.shape[1]), [2.0], np.zeros(top - 1)])
+    params = np.concatenate([np.zeros(n_features), [2.0], np.zeros(top - 1)])
     first, second = np.zeros_like(params), np.zeros_like(params)
     rows = np.arange(n)
     for step in range(1, steps + 1):
         gaps = np.exp(params[-top + 1:]) if top > 1 else np.zeros(0)
-        cuts = params[values.shape[1]] + np.concatenate([[0], np.cumsum(gaps)])
-        score = values @ params[:values.shape[1]]
+        cuts = params[n_features] + np.concatenate([[0], np.cumsum(gaps)])
+        score = np.bincount(rows_held, params[features] * values, n)
         # P(grade <= j) with 0 and 1 at the ends; its slope is p (1 - p)
         below = np.column_stack([np.zeros(n), 1 / (1 + np.exp(np.clip(score[:, None] - cuts, -500, 500))), np.ones(n)])
         slope = below * (1 - below)
@@ -81,11 +83,11 @@ def fit_grades(values: np.ndarray, grades: np.ndarray, steps: int = STEPS) -> tu
         to_cuts[rows, grades] += slope[rows, grades] / chance
         by_cut = to_cuts[:, 1:-1].sum(axis=0) / max(n, 1)
         by_gap = gaps * np.cumsum(by_cut[::-1])[::-1][1:]
-        grad = np.concatenate([values.T @ to_score / max(n, 1) + SHRINK * params[:values.shape[1]], [by_cut.sum()], by_gap])
+        grad = np.concatenate([np.bincount(features, to_score[rows_held] * values, n_features) / max(n, 1) + SHRINK * params[:n_features], [by_cut.sum()], by_gap])
         first, second = 0.9 * first + 0.1 * grad, 0.999 * second + 0.001 * grad ** 2
         params -= RATE * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-9)
     gaps = np.exp(params[-top + 1:]) if top > 1 else np.zeros(0)
-    return params[:values.shape[1]], params[values.shape[1]] + np.concatenate([[0], np.cumsum(gaps)])
+    return params[:n_features], params[n_features] + np.concatenate([[0], np.cumsum(gaps)])
 
 
 def severity_grades(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -135,22 +137,29 @@ def fit(docs: DataFrame, labels: DataFrame, flag: str = "toxic") -> Severity:
     place = {name: i for i, name in enumerate(names)}
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: dict[bytes, list[int]] = {}
         for batch in slices(batches, "text"):
-            rows = [Counter(place[f] for w in distinct_words(text) for f in word_features(w) if f in place)
-                    for text in raw_texts(batch)]
-            words = [sum(any(f in place for f in word_features(w)) for w in distinct_words(text)) if row else 0
-                     for text, row in zip(raw_texts(batch), rows, strict=True)]
+            rows, words = [], []
+            for text in raw_texts(batch):
+                own = distinct_words(text)
+                if len(met) > REMEMBERED:
+                    met.clear()
+                for word in own.difference(met):
+                    met[word] = [place[f] for f in word_features(word) if f in place]
+                held = [met[word] for word in own if met[word]]
+                rows.append(Counter(f for features in held for f in features))
+                words.append(len(held))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("flag"), pa.array([[*r] for r in rows], pa.list_(pa.int32())),
                  pa.array([[*r.values()] for r in rows], pa.list_(pa.int32())), pa.array(words, pa.int32())],
                 names=["flag", "places", "counts", "words"])
 
     rows = map_batches(sample, look_up, "flag int, places array<int>, counts array<int>, words int").collect()
-    values = np.zeros((len(rows), len(names)), np.float32)
-    for i, row in enumerate(rows):
-        values[i, row.places] = np.minimum(row.counts, 3)
+    documents = np.repeat(np.arange(len(rows)), [len(row.places) for row in rows])
+    features = np.array([f for row in rows for f in row.places], np.int64)
+    values = np.minimum(np.array([k for row in rows for k in row.counts], float), 3)
     grades = severity_grades(np.array([r.words for r in rows]), np.array([r.flag > 0 for r in rows]))
-    weights, thresholds = fit_grades(values, grades)
+    weights, thresholds = fit_grades(documents, features, values, len(names), grades)
     return Severity(dict(zip(names, map(float, weights), strict=True)), tuple(map(float, thresholds)))
 
 

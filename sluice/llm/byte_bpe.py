@@ -58,8 +58,11 @@ def splitter() -> Callable[[str], list[str]]:
     for kind, chars in newer.items():
         careful = careful.replace(rf" ?\p{{{kind}}}+", rf" ?(?:(?![{chars or 'a&&b'}])\p{{{kind}}})+")
     both = "".join(newer.values())
-    careful, odd = regex.compile(careful.replace("NEWER", both)), regex.compile(f"[{both}]")
-    return lambda text: (plain if text.isascii() or not odd.search(text) else careful).findall(text)
+    careful = regex.compile(careful.replace("NEWER", both))
+    odd = np.zeros(0x110000, bool)
+    odd[[ord(c) for c in both]] = True
+    holds_odd = lambda text: not text.isascii() and odd[np.frombuffer(text.encode("utf-32-le"), "<u4")].any()
+    return lambda text: (careful if holds_odd(text) else plain).findall(text)
 
 
 class Bpe:

@@ -100,9 +100,7 @@ def request_publish(spark: SparkSession, tables_dir: str, kafka: dict | None = N
     """Publish the planned requests to a Parquet topic folder and read them back."""
     folder = run_folder(spark, "request_publish")
     target = f"{folder}/topic"
-    messages = encode_requests(_plan(spark, tables_dir)).repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), "msg_key")
-    topic.publish(messages, target, kafka)
+    topic.publish(encode_requests(_plan(spark, tables_dir)), target, kafka)
     return topic.read_published(spark, target)
 
 

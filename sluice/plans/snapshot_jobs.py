@@ -171,10 +171,12 @@ def landing_write(spark: SparkSession, tables_dir: str, folder: str | None = Non
 
 def collection_coverage_gaps(spark: SparkSession, tables_dir: str, last_day: str = "2024-04-30") -> DataFrame:
     """Tenant, dataset and day combinations with no successful fetch since the pair's first fetch."""
-    attempted = attempts(_responses(spark, tables_dir))
+    responses = _responses(spark, tables_dir)
+    attempted = attempts(responses)
     per_day = attempted.groupBy("tenant", "dataset", "logical_date").agg(
         F.count(F.lit(1)).alias("attempts"), F.max(F.col("status") == "READY").alias("succeeded"))
-    spans = attempted.groupBy("tenant", "dataset").agg(F.min("logical_date").alias("first_day"))
+    spans = (responses.groupBy("tenant", "dataset").agg(F.min("logical_date").alias("first_day"))
+             .where(F.col("first_day") <= F.lit(last_day).cast("date")))
     days = spans.select("tenant", "dataset", F.explode(F.sequence(
         "first_day", F.lit(last_day).cast("date"), F.expr("INTERVAL 1 DAY"))).alias("logical_date"))
     joined = days.join(per_day, ["tenant", "dataset", "logical_date"], "left")

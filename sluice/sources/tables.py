@@ -11,5 +11,9 @@ TABLES = (
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of ``tables_dir``, stored as ``<name>.parquet``."""
+    """One table of ``tables_dir``, stored as ``<name>.parquet``.
+
+    JSON bodies in it may repeat a key; the session is set to parse those too, so that results don't depend on it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

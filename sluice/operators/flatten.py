@@ -25,6 +25,16 @@ def flatten(docs: DataFrame, keep: list[str], array_col: str, outer: bool = Fals
     return docs.select(*keep, generator(array_col).alias("_element")).select(*keep, "_element.*")
 
 
+def flatten_listed(docs: DataFrame, keep: list[str], array_col: str) -> DataFrame:
+    """Like ``flatten``, but a document without elements keeps one row, whose column ``_listed`` is false.
+
+    Staging learns from such rows that a file was read and has nothing to stage.
+    """
+    listed = F.coalesce(array_size(array_col) > 0, F.lit(False)).alias("_listed")
+    return (docs.select(*keep, listed, F.explode_outer(array_col).alias("_element"))
+            .select(*keep, "_listed", "_element.*"))
+
+
 def flatten_character_list(docs: DataFrame) -> DataFrame:
     """One row per account and listed character (source_path, account_id and the character's fields)."""
     return flatten(docs, ["source_path", "account_id"], ROSTER_ARRAY)

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.dates import local_date
+from sluice.functions.dates import local_date, path_date
 from sluice.operators import flatten
 from sluice.operators.ledger import LEDGER_COLUMNS, ledger_claim, newest_load_per_path
 from sluice.operators.merge import latest_per_key
@@ -79,11 +79,9 @@ def stage_loads(loads: DataFrame, sources: dict, staging_root: str) -> DataFrame
     for dataset, (table, array_col, _) in FLATTENINGS.items():
         paths = manifest(loads, dataset)
         docs, bad = split_unreadable(sources[dataset].read(paths), f"{staging_root.rstrip('/')}/_parsed_{table}")
-        rows = (flatten.flatten(docs, ["source_path", "account_id"], array_col)
+        rows = (flatten.flatten_listed(docs, ["source_path", "account_id"], array_col)
                 .join(paths.select("source_path", "load_id", "snapshot_date"), "source_path"))
-        staging.write_staging(rows, staging_root, table)
-        counts = docs.groupBy("source_path").agg(
-            F.sum(F.coalesce(flatten.array_size(array_col), F.lit(0))).cast("bigint").alias("staged_rows"))
+        counts = staging.write_staging(rows, staging_root, table)
         if bad is not None:
             counts = counts.join(bad, "source_path", "full")
         else:
@@ -174,7 +172,7 @@ def staging_append(spark: SparkSession, tables_dir: str, folder: str | None = No
     loads = read_table(spark, tables_dir, "load_ledger").where(F.col("status") == "READY")
     paths = manifest(loads, "character/list")
     docs = TableDocuments(read_table(spark, tables_dir, "roster_docs")).read(paths)
-    rows = (flatten.flatten_character_list(docs)
+    rows = (flatten.flatten_listed(docs, ["source_path", "account_id"], flatten.ROSTER_ARRAY)
             .join(paths.select("source_path", "load_id", "snapshot_date"), "source_path"))
     for _ in range(2):
         staging.write_staging(rows, folder, "character_list")
@@ -183,6 +181,24 @@ def staging_append(spark: SparkSession, tables_dir: str, folder: str | None = No
         "character_level")
 
 
+def staging_rerun_shrink(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Stage every roster file, then those landed anew, and read the staging table back.
+
+    A file landed anew has the rows of its new documents only, none if it has no documents left; all others stay.
+    """
+    folder = folder or run_folder(spark, "staging_rerun_shrink")
+    relanded = (read_table(spark, tables_dir, "relanded_rosters")
+                .select("source_path", F.explode_outer("documents").alias("_document"))
+                .select("source_path", "_document.*"))
+    for docs in (read_table(spark, tables_dir, "roster_docs"), relanded):
+        rows = flatten.flatten_listed(docs, ["source_path", "account_id"], flatten.ROSTER_ARRAY)
+        staging.write_staging(rows.withColumn("snapshot_date", path_date(F.col("source_path"))), folder,
+                              "character_list")
+    return staging.read_staging(spark, folder, "character_list").select(
+        "source_path", "snapshot_date", "account_id", "ocid", "character_name", "world_name", "character_class",
+        "character_level")
+
+
 def json_scan_documents(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Land each roster path as a JSON array file, then read all files with the document schema."""
     folder = folder or run_folder(spark, "json_scan_documents")
@@ -259,6 +275,19 @@ def promote_staging(spark: SparkSession, tables_dir: str, folder: str | None = N
                                              "achievement_points", "achieved_at", "snapshot_date")
 
 
+STAGING_RERUN_SHRINK_SQL = """
+WITH docs AS (
+  SELECT source_path, account_id, character_list FROM roster_docs
+  WHERE source_path NOT IN (SELECT source_path FROM relanded_rosters)
+  UNION ALL
+  SELECT source_path, d.account_id, d.character_list
+  FROM (SELECT source_path, unnest(documents) AS d FROM relanded_rosters))
+SELECT source_path,
+       CAST(try_strptime(nullif(regexp_extract(source_path, '([0-9]{8})_data\\.json$', 1), ''), '%Y%m%d') AS DATE) AS snapshot_date,
+       account_id, e.ocid, e.character_name, e.world_name, e.character_class, e.character_level
+FROM (SELECT source_path, account_id, unnest(character_list) AS e FROM docs)
+"""
+
 MANIFEST_SCAN_SQL = """
 WITH m AS (SELECT source_path, arg_max(uuid, (update_date, uuid)) AS load_id FROM load_ledger
            WHERE status = 'READY' AND data_name = 'character/list' GROUP BY 1)

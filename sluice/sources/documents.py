@@ -30,7 +30,7 @@ class LandedFiles:
     """Documents in landed JSON array files below ``root``, read with an explicit schema.
 
     Paths without a file are left out (``missing`` lists them) rather than
-    failing the scan. A file that does not parse yields rows with a
+    failing the scan; a file that holds ``[]`` gives one row of nulls. A file that does not parse yields rows with a
     ``_corrupt_record`` column set, which staging turns into a failed load.
     The path list handed to the reader is the manifest of one staging run,
     one entry per file.
@@ -47,7 +47,9 @@ class LandedFiles:
         return wanted.join(self.existing(wanted), "source_path", "left_anti")
 
     def read(self, paths: DataFrame) -> DataFrame:
-        present = [r.source_path for r in self.existing(paths).toLocalIterator()]
+        existing = self.existing(paths)
+        present = [r.source_path for r in existing.toLocalIterator()]
         if not present:
             return self.spark.createDataFrame([], f"{self.schema}, {landing.CORRUPT} string, source_path string")
-        return landing.read_json_documents(self.spark, self.root, self.schema, present, keep_corrupt=True)
+        docs = landing.read_json_documents(self.spark, self.root, self.schema, present, keep_corrupt=True)
+        return existing.join(docs, "source_path", "left")

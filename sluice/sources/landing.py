@@ -94,7 +94,8 @@ def _relative_path(root: str):
     bare = root.split("://", 1)[-1].replace("file:", "", 1).rstrip("/")
     if bare.startswith("//"):
         bare = bare[1:]
-    file_path = F.col("_metadata.file_path")
+    # the metadata column is percent-encoded, where a plus sign stands for itself
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return F.substring(file_path, F.locate(bare + "/", file_path) + F.lit(len(bare) + 1), F.lit(1 << 30))
 
 

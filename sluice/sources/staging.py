@@ -1,24 +1,26 @@
-"""Staging tables: flattened rows of landed files, one Parquet table per dataset.
-
-Tables are partitioned by ``snapshot_date`` and every row keeps the
-``source_path`` of its landed file. Staging a set of files rewrites the date
-partitions they fall in: the new rows, plus the rows already staged from
-other files of those dates (copied aside first), replace each partition by
-dynamic partition overwrite. So staging a file again replaces that file's
-rows, including when it now has none, and never touches other dates.
-
-Rows are rebalanced by date before the write: adaptive execution splits a
-day that holds a large share of the rows over several tasks (several files)
-and packs small days together, which keeps the file count low.
+"""Staging tables: flattened rows of landed files, one table per dataset.
+
+Every staging run writes its rows into a folder of their own (``rows/version=...``) and then lists the files it
+staged, with their row counts, in ``files``. Readers take each file's newest listed version. So staging a file again
+replaces its rows, down to none, without touching what other files have; and a run that stops half way leaves rows
+that no list names, which nobody reads.
+
+Rows are rebalanced by date before the write: adaptive execution splits a day that holds a large share of the rows
+over several tasks and packs small days together. They are sorted by date, so a reader of a few days skips most
+row groups.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-PARTITION = "snapshot_date"
+#: False in the row that stands for a document without elements; such rows only show that the file was staged.
+LISTED = "_listed"
+FILES_SCHEMA = "source_path string, version string, staged_rows bigint"
 
 
 def staging_location(root: str, table: str) -> str:
@@ -26,32 +28,43 @@ def staging_location(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/stg_{table}"
 
 
-def _existing(spark: SparkSession, location: str) -> DataFrame | None:
+def _next_version(spark: SparkSession, location: str) -> str:
+    """A name that sorts after those of all listed versions; its random end keeps concurrent runs apart."""
     try:
-        return spark.read.parquet(location)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+        last = spark.read.schema(FILES_SCHEMA).parquet(f"{location}/files").agg(F.max("version")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    number = int(last[1:13]) + 1 if last else 1
+    return f"v{number:012d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_staging(rows: DataFrame, root: str, table: str) -> None:
-    """Stage ``rows`` (with ``source_path`` and ``snapshot_date``), replacing earlier rows of the same files."""
+def write_staging(rows: DataFrame, root: str, table: str) -> DataFrame:
+    """Stage ``rows`` (with ``source_path`` and ``snapshot_date``), replacing earlier rows of the same files.
+
+    A file without rows is named by a row whose column ``_listed`` is false (see ``flatten.flatten_listed``); without
+    that column all rows count. Returns ``source_path`` and ``staged_rows`` of the files staged, read from what was
+    written, so ``rows`` is computed once.
+    """
     spark = rows.sparkSession
     location = staging_location(root, table)
-    out = rows
-    existing = _existing(spark, location)
-    if existing is not None:
-        touched = rows.select(PARTITION, "source_path").distinct()
-        kept = (existing.join(touched.select(PARTITION).distinct(), PARTITION, "left_semi")
-                .join(touched.select("source_path").distinct(), "source_path", "left_anti"))
-        aside = f"{root.rstrip('/')}/_kept_{table}_{uuid.uuid4().hex[:12]}"
-        kept.write.mode("overwrite").parquet(aside)
-        out = rows.unionByName(spark.read.parquet(aside).select(*rows.columns))
-    (out.hint("rebalance", PARTITION).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(location))
+    version = _next_version(spark, location)
+    if LISTED not in rows.columns:
+        rows = rows.withColumn(LISTED, F.lit(True))
+    folder = f"{location}/rows/version={version}"
+    rows.hint("rebalance", "snapshot_date").sortWithinPartitions("snapshot_date").write.parquet(folder)
+    staged = (spark.read.parquet(folder).groupBy("source_path")
+              .agg(F.lit(version).alias("version"), F.count_if(F.col(LISTED)).alias("staged_rows")))
+    staged.write.mode("append").parquet(f"{location}/files")
+    return (spark.read.schema(FILES_SCHEMA).parquet(f"{location}/files").where(F.col("version") == version)
+            .select("source_path", "staged_rows"))
 
 
 def read_staging(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A staging table as written, with ``snapshot_date`` read back from its partitions."""
-    return spark.read.parquet(staging_location(root, table))
+    """The rows of every file's newest version."""
+    location = staging_location(root, table)
+    newest = (spark.read.schema(FILES_SCHEMA).parquet(f"{location}/files")
+              .groupBy("source_path").agg(F.max("version").alias("version")))
+    return (spark.read.parquet(f"{location}/rows").where(F.col(LISTED))
+            .join(newest, ["source_path", "version"], "left_semi").drop("version", LISTED))

@@ -1,13 +1,15 @@
 """Sources on their own: landed files by manifest, and paced API calls."""
 
+import os
 import tempfile
 import time
 
 from pyspark.sql import functions as F
 
 from sluice.plans import load_jobs
-from sluice.sources import http
+from sluice.sources import http, staging
 from sluice.sources.documents import ROSTER_DOC_SCHEMA, LandedFiles
+from sluice.sources.landing import CORRUPT
 from tests import brute
 from tests.conftest import data_dir
 
@@ -81,10 +83,24 @@ def test_staging_from_files_fails_unreadable_and_missing_files(spark):
     for p in paths[1:]:
         want = sum(len(d["character_list"] or []) for d in docs if d["source_path"] == p)
         assert (out[p].new_status, out[p].staged_rows) == ("STAGING", want)
-    staged = spark.read.parquet(f"{folder}/stg/stg_character_list")
+    staged = staging.read_staging(spark, f"{folder}/stg", "character_list")
     assert {r.source_path for r in staged.select("source_path").distinct().collect()} <= set(paths[1:])
 
 
+def test_landed_files_with_odd_names_and_no_documents(spark):
+    folder = tempfile.mkdtemp()
+    paths = {f"landing-{tenant}/character/list/20240301_data.json": text for tenant, text in
+             {"a b": '[{"account_id": "x"}]', "50%25+c": '[{"account_id": "y"}]', "none": "[]"}.items()}
+    for path, text in paths.items():
+        os.makedirs(os.path.dirname(f"{folder}/{path}"))
+        with open(f"{folder}/{path}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    wanted = spark.createDataFrame([(p,) for p in paths], "source_path string")
+    docs = LandedFiles(spark, folder, ROSTER_DOC_SCHEMA).read(wanted).collect()
+    assert {r.source_path: r.account_id for r in docs} == dict(zip(paths, ["x", "y", None]))
+    assert len(docs) == 3 and all(r[CORRUPT] is None for r in docs)
+
+
 def test_rerun_after_a_crash_between_staging_and_ledger(spark):
     from sluice.sources.ledger_store import LedgerStore
     from sluice.sources.tables import read_table
@@ -93,7 +109,7 @@ def test_rerun_after_a_crash_between_staging_and_ledger(spark):
     store = LedgerStore(spark, folder, base=read_table(spark, SF, "load_ledger"))
     ready = store.current().where(F.col("status") == "READY")
     load_jobs.stage_loads(ready, load_jobs._sources(spark, SF), folder).collect()  # staged, ledger never updated
-    first = spark.read.parquet(f"{folder}/stg_character_list").count()
+    first = staging.read_staging(spark, folder, "character_list").count()
     out = load_jobs.load_pending(spark, SF, now="2024-05-01 00:00:00", folder=folder).collect()
-    assert spark.read.parquet(f"{folder}/stg_character_list").count() == first
+    assert staging.read_staging(spark, folder, "character_list").count() == first
     assert {r.uuid for r in out} == {r.uuid for r in ready.collect()}

@@ -8,9 +8,10 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from sluice.operators import flatten
 from sluice.operators import ledger as ledger_ops
 from sluice.plans import load_jobs, snapshot_jobs
-from sluice.sources import landing
+from sluice.sources import landing, staging
 from sluice.sources.documents import ROSTER_DOC_SCHEMA
 from sluice.sources.ledger_store import LedgerStore
 from sluice.sources.tables import read_table
@@ -115,12 +116,12 @@ def test_load_pending_advances_ready_loads_and_reruns_cleanly(spark):
     store = LedgerStore(spark, folder, base=read_table(spark, SF, "load_ledger"))
     statuses = {r.uuid: r.status for r in store.current().collect()}
     assert all(statuses[r.uuid] == r.new_status for r in out)
-    staged = spark.read.parquet(f"{folder}/stg_character_list")
+    staged = staging.read_staging(spark, folder, "character_list")
     by_path = {r.source_path: r.staged_rows for r in out if r.new_status == "STAGING" and "character/list" in r.source_path}
     assert staged.count() == sum(by_path.values())
     # nothing is READY any more, so a second run stages nothing and changes nothing
     again = load_jobs.load_pending(spark, SF, now=NOW, folder=folder).collect()
-    assert again == [] and spark.read.parquet(f"{folder}/stg_character_list").count() == staged.count()
+    assert again == [] and staging.read_staging(spark, folder, "character_list").count() == staged.count()
 
 
 def test_stage_loads_twice_replaces_rows(spark):
@@ -128,10 +129,10 @@ def test_stage_loads_twice_replaces_rows(spark):
     loads = read_table(spark, SF, "load_ledger").where(F.col("status") == "READY")
     sources = load_jobs._sources(spark, SF)
     first = sorted(load_jobs.stage_loads(loads, sources, folder).collect())
-    n1 = spark.read.parquet(f"{folder}/stg_user_achievement").count()
+    n1 = staging.read_staging(spark, folder, "user_achievement").count()
     second = sorted(load_jobs.stage_loads(loads, sources, folder).collect())
     assert first == second
-    assert spark.read.parquet(f"{folder}/stg_user_achievement").count() == n1
+    assert staging.read_staging(spark, folder, "user_achievement").count() == n1
 
 
 def test_load_named_reports_unknown_ids_and_touches_only_named(spark):
@@ -179,8 +180,6 @@ def test_promote_roster_claims_merges_and_marks_done(spark):
 
 
 def test_restaging_a_file_replaces_only_its_rows(spark):
-    from sluice.sources import staging
-
     folder = new_folder()
     schema = "source_path string, snapshot_date date, account_id string, load_id string"
     day, other_day = dt_date(2024, 3, 1), dt_date(2024, 3, 2)
@@ -191,6 +190,29 @@ def test_restaging_a_file_replaces_only_its_rows(spark):
     assert got == [("A", "a3", "l4"), ("B", "b1", "l2"), ("C", "c1", "l3")]
 
 
+def test_restaging_an_emptied_file_leaves_no_rows(spark):
+    folder = new_folder()
+    schema = "source_path string, account_id string, character_list array<struct<ocid: string>>"
+
+    def stage(docs):
+        rows = flatten.flatten_listed(spark.createDataFrame(docs, schema), ["source_path", "account_id"], "character_list")
+        counts = staging.write_staging(rows.withColumn("snapshot_date", F.lit("2024-03-01").cast("date")), folder, "t")
+        return sorted(map(tuple, counts.collect()))
+
+    assert stage([("A", "a", [("1",), None]), ("B", "b", [("2",)])]) == [("A", 2), ("B", 1)]
+    assert stage([("A", "a", []), ("C", "c", None)]) == [("A", 0), ("C", 0)]
+    assert [tuple(r) for r in staging.read_staging(spark, folder, "t").select("source_path", "ocid").collect()] == [("B", "2")]
+
+
+def test_rows_of_an_unfinished_staging_run_are_not_read(spark):
+    folder = new_folder()
+    rows = spark.createDataFrame([("A", dt_date(2024, 3, 1), "a")], "source_path string, snapshot_date date, account_id string")
+    staging.write_staging(rows, folder, "t")
+    stopped = f"{staging.staging_location(folder, 't')}/rows/version=v000000000002-00000000"  # written, never listed
+    rows.withColumn(staging.LISTED, F.lit(True)).write.parquet(stopped)
+    assert staging.read_staging(spark, folder, "t").count() == 1
+
+
 def dt_date(*args):
     import datetime
 

@@ -166,6 +166,25 @@ def flatten_character_basic(responses: DataFrame) -> DataFrame:
                          string_member(body, "guild_name").alias("guild_name"))
 
 
+def character_profile(responses: DataFrame) -> DataFrame:
+    """One row per character from its newest successful basic, popularity and dojang responses.
+
+    A member that the newest response lacks, or holds in another JSON kind, is null; older responses never fill it.
+    Bodies are reduced to those members before the shuffle.
+    """
+    basic, popularity, dojang = "character/basic", "character/popularity", "character/dojang"
+    members = [(basic, "character_name", string_member), (basic, "world_name", string_member),
+               (basic, "character_class", string_member), (basic, "character_level", integer_member),
+               (basic, "guild_name", string_member), (popularity, "popularity", integer_member),
+               (dojang, "best_floor", integer_member)]
+    objects = successful_objects(responses.where(F.col("dataset").isin(basic, popularity, dojang)))
+    typed = objects.select("ocid", "dataset", "request_date", "fetched_at", "response_id",
+                           *[read(F.col("_object"), name).alias(name) for _, name, read in members])
+    order = F.struct("request_date", "fetched_at", "response_id")
+    newest = [F.max_by(name, F.when(F.col("dataset") == dataset, order)).alias(name) for dataset, name, _ in members]
+    return typed.groupBy("ocid").agg(*newest, F.max("request_date").alias("as_of"))
+
+
 def response_ocid_mismatches(responses: DataFrame) -> DataFrame:
     """Successful object bodies whose own ``ocid`` member differs from the requested id.
 

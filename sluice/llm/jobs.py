@@ -45,7 +45,8 @@ def expected_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of every document; a seventh of them, picked by a checksum of the id, is held out."""
     learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
-    return lattice_lm.score_texts(read_table(spark, tables_dir, "documents"), learn, tokenizer_file("piece_bpe_32k.model"))
+    return lattice_lm.score_texts(read_table(spark, tables_dir, "documents"), learn, tokenizer_file("piece_bpe_32k.model"),
+                                  F.col("lang"))
 
 
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,16 +5,20 @@ of the pieces' probabilities. It is found by a forward recursion in log space, f
 vocabulary's own scores are the starting point; ``PASSES`` passes of expectation-maximisation over the words of the
 training documents adapt them. A word that the training documents hold also stands for itself: its count, less
 ``DISCOUNT``, has its share of the probability, and the lattice gets the share that was taken off, so that every word
-has some. A text's probability is that of its words and of one end.
-
-Each distinct word is scored once. Frequent words, of which there can be at most ``FREQUENT``, are then looked up
-while documents are read; only rare ones meet their documents in a join, so no key of that join is hot.
+has some. Languages use words differently, so a language's own counts are added to ``LANGUAGE_WEIGHT`` tokens that
+follow the common distribution. A text repeats its words as well: each token is drawn from ``TEXT_WEIGHT`` tokens that
+follow its language and from the tokens before it. The product over the words and one end is the text's probability;
+it does not depend on their order, so counts of each text's words suffice.
+
+Each distinct word is scored once. Frequent words, of which there can be at most ``FREQUENT`` (a word counts in each
+language by itself), are then looked up while documents are read; only rare ones meet their documents in a join, so no
+key of that join is hot.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -35,6 +39,14 @@ FREQUENT = 100_000
 DISCOUNT = 0.75
 #: Longer words (in bytes) are never looked up, which bounds the size of what is sent to the workers.
 LONGEST_FREQUENT = 64
+#: Languages with at least one in so many training tokens have counts of their own, so there are no more such languages.
+LANGUAGES = 1000
+#: Tokens from all languages that a language's own counts are added to.
+LANGUAGE_WEIGHT = 30_000.0
+#: Tokens from a text's language that the text's own words are added to.
+TEXT_WEIGHT = 3_000.0
+#: The end of a text among words; no word holds white space.
+END = b"\n"
 #: Weight, in tokens, of the vocabulary's own scores against what the training documents show.
 PRIOR = 1000.0
 CELLS = 1 << 19
@@ -131,39 +143,49 @@ def _lattice(names: tuple[str, ...]) -> Lattice:
     return Lattice(names)
 
 
+def _tokens(text: bytes) -> list[bytes]:
+    return [*lowered_words(text), END]
+
+
 def _spelled(words: pa.Array) -> list[str]:
     return [SPACE + word.decode(errors="replace") for word in words.to_pylist()]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` (lower-cased bytes) and ``n``, its occurrences in rows where ``learn`` is true (0: only elsewhere)."""
+    """``language``, ``word`` (lower-cased bytes, or ``END``) and ``own``, its count there.
+
+    Only rows where ``learn`` is true count; words of other rows alone have a count of 0.
+    """
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        seen: set[bytes] = set()
-
-        def flush() -> pa.RecordBatch:
-            rest = seen.difference(counts)
-            out = pa.RecordBatch.from_arrays(
-                [pa.array([*counts, *rest], pa.binary()), pa.array([*counts.values(), *[0] * len(rest)], pa.int64())],
-                names=["word", "n"])
+        counts: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
+        seen: defaultdict[str, set[bytes]] = defaultdict(set)
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for language in {*counts, *seen}:
+                found = counts[language]
+                rest = seen[language].difference(found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language] * (len(found) + len(rest)), pa.string()),
+                     pa.array([*found, *rest], pa.binary()),
+                     pa.array([*found.values(), *[0] * len(rest)], pa.int64())], names=["language", "word", "own"])
             counts.clear()
             seen.clear()
-            return out
 
         for batch in slices(batches, "text"):
-            for text, learn in zip(raw_texts(batch), batch.column("learn").to_pylist(), strict=True):
-                (counts if learn else seen).update(lowered_words(text))
-            if len(counts) + len(seen) > DISTINCT_AT_ONCE:
-                yield flush()
-        yield flush()
+            for text, learn, language in zip(raw_texts(batch), batch.column("learn").to_pylist(),
+                                             batch.column("language").to_pylist(), strict=True):
+                (counts if learn else seen)[language].update(_tokens(text))
+            if sum(map(len, counts.values())) + sum(map(len, seen.values())) > DISTINCT_AT_ONCE:
+                yield from flush()
+        yield from flush()
 
-    return (map_batches(docs.select("text", "learn"), work, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
+    return (map_batches(docs.select("language", "text", "learn"), work, "language string, word binary, own long")
+            .groupBy("language", "word").agg(F.sum("own").alias("own")))
 
 
 def fit_scores(words: DataFrame, pieces: Pieces, ends: int, passes: int = PASSES) -> tuple[np.ndarray, float, float]:
-    """Natural log-probabilities of the pieces, of a byte and of the end of a text, from ``count_words`` rows.
+    """Natural log-probabilities of the pieces, of a byte and of the end of a text, from ``word`` and its count ``n``.
 
     Tasks send one expected count for each piece they met, so what reaches the driver is bounded by the vocabulary.
     """
@@ -184,7 +206,7 @@ def fit_scores(words: DataFrame, pieces: Pieces, ends: int, passes: int = PASSES
             held = np.flatnonzero(expected)
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(expected[held])], names=["piece", "n"])
 
-        found = map_batches(words.where("n > 0").select("word"), work, "piece int, n double")
+        found = map_batches(words.where((F.col("n") > 0) & (F.col("word") != END)).select("word"), work, "piece int, n double")
         counts = prior.copy()
         for row in found.groupBy("piece").agg(F.sum("n").alias("n")).collect():
             counts[row.piece] += row.n
@@ -193,91 +215,107 @@ def fit_scores(words: DataFrame, pieces: Pieces, ends: int, passes: int = PASSES
     return model[:-1], float(model[-1]), end
 
 
-def score_texts(docs: DataFrame, learn, model_file: str, passes: int = PASSES) -> DataFrame:
+def _word_scores(counted: DataFrame, words: DataFrame, pieces: Pieces, total: int, distinct: int,
+                 passes: int) -> DataFrame:
+    """``count_words`` rows with the count ``n`` in all languages and ``ln``, the log-probability in their own."""
+    ends = words.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    scores, byte, end = fit_scores(words, pieces, ends, passes)
+    sent = words.sparkSession.sparkContext.broadcast((pieces.names, scores, byte))
+    tokens, free = max(total, 1), DISCOUNT * distinct / total if total else 1.0
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, own, single = sent.value
+        for batch in joined(batches, WORDS_AT_ONCE):
+            spelled = _lattice(names).score(_spelled(batch.column("word")), own, single)[0]
+            spelled[np.array([w == END for w in batch.column("word").to_pylist()], bool)] = end
+            counted = np.maximum(batch.column("n").to_numpy() - DISCOUNT, 1e-300) / tokens
+            common = np.logaddexp(spelled + math.log(free), np.log(counted))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(common)], names=["word", "n", "common"])
+
+    sizes = (counted.groupBy("language").agg(F.sum("own").alias("size"))
+             .where((F.col("size") > 0) & (F.col("size") * LANGUAGES >= total)))
+    size, weight = F.coalesce("size", F.lit(0)), F.lit(LANGUAGE_WEIGHT)
+    own = F.when(F.col("size").isNotNull() & (F.col("own") > 0),
+                 F.log(F.col("own") + weight * F.exp("common"))).otherwise(F.log(weight) + F.col("common"))
+    return (counted.join(map_batches(words, work, "word binary, n long, common double"), "word")
+            .join(F.broadcast(sizes), "language", "left")
+            .select("language", "word", "own", "n", (own - F.log(size + weight)).alias("ln")))
+
+
+def score_texts(docs: DataFrame, learn, model_file: str, language=None, passes: int = PASSES) -> DataFrame:
     """Scores every row of ``docs`` with a model that has learnt from the rows where the column ``learn`` is true.
 
+    ``language``: a column with each row's language; null, or a name of over 64 bytes, counts as one more language.
     Result, a row for each input row: ``doc_id``; ``held_out``; ``n_tokens`` (words and one end); ``n_known``, those
     that training rows hold; ``train_tokens``; ``base_score``, log10 of the text's probability under word counts with
     one added to each; ``score``, log10 of its probability under the subword lattice. Null texts count as empty.
     Without training rows the vocabulary's own scores are used.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    pieces = read_pieces(model_file)
-    words = stored(count_words(rows), "word_counts")
-    ends = rows.where("learn").count()
+    language = F.lit("") if language is None else language.cast("string")
+    rows = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"),
+                       F.when(F.octet_length(language) <= LONGEST_FREQUENT, language).otherwise("").alias("language"))
+    counted = stored(count_words(rows), "language_words")
+    words = stored(counted.groupBy("word").agg(F.sum("own").alias("n")), "word_counts")
     total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total, distinct = total + ends, distinct + (ends > 0)
     space = math.log10(total + distinct + 1)
-    scores, byte, end = fit_scores(words, pieces, ends, passes)
-    sent = spark.sparkContext.broadcast((pieces.names, scores, byte))
-    tokens, free = max(total, 1), DISCOUNT * distinct / total if total else 1.0
-
-    def score_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, own, single = sent.value
-        for batch in joined(batches, WORDS_AT_ONCE):
-            spelled = _lattice(names).score(_spelled(batch.column("word")), own, single)[0] + math.log(free)
-            counted = np.maximum(batch.column("n").to_numpy() - DISCOUNT, 1e-300) / tokens
-            found = np.logaddexp(spelled, np.log(counted)) / math.log(10)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=["word", "n", "log10"])
-
-    scored = stored(map_batches(words, score_words, "word binary, n long, log10 double"), "word_scores")
-    frequent = (F.col("n") * FREQUENT >= total) & (F.col("n") > 0) & (F.octet_length("word") <= LONGEST_FREQUENT)
-    known = spark.sparkContext.broadcast({
-        bytes(r.word): (math.log10(r.n + 1) - space, r.log10) for r in scored.where(frequent).toLocalIterator()})
-    ended = np.logaddexp(end + math.log(free), math.log(max(ends - DISCOUNT, 1e-300) / tokens))
-    at_end = (math.log10(ends + 1) - space, float(ended) / math.log(10), int(ends > 0))
+    scored = stored(_word_scores(counted, words, read_pieces(model_file), total, distinct, passes), "word_scores")
+    frequent = (F.col("own") * FREQUENT >= total) & (F.col("own") > 0) & (F.octet_length("word") <= LONGEST_FREQUENT)
+    held: defaultdict[str, dict] = defaultdict(dict)
+    for r in scored.where(frequent).toLocalIterator():
+        own = TEXT_WEIGHT * math.exp(r.ln)
+        held[r.language][bytes(r.word)] = (math.log10(r.n + 1) - space, math.log(TEXT_WEIGHT) + r.ln, own,
+                                           math.lgamma(own + 1))
+    known = spark.sparkContext.broadcast(dict(held))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row with the sums over a text's frequent words, and one for each of its other words."""
-        held = known.value
+        lgamma = math.lgamma
         for batch in slices(batches, "text"):
-            row, word, times, n_known, base, score = [], [], [], [], [], []
-            place = []
-            for i, (own, text) in enumerate(zip(batch.column("row").to_pylist(), raw_texts(batch), strict=True)):
-                counts = Counter(lowered_words(text))
-                sums, n, tokens = [at_end[0], at_end[1]], at_end[2], 1
-                for w, k in counts.items():
+            place, word, times, sums = [], [], [], []
+            for i, (text, lang) in enumerate(zip(raw_texts(batch), batch.column("language").to_pylist(), strict=True)):
+                held = known.value.get(lang, {})
+                n_known, tokens, base, score = 0, 0, 0.0, 0.0
+                for w, k in Counter(_tokens(text)).items():
                     tokens += k
                     if w in held:
-                        a, b = held[w]
-                        sums[0] += a * k
-                        sums[1] += b * k
-                        n += k
+                        plain, first, own, start = held[w]
+                        n_known += k
+                        base += plain * k
+                        score += first if k == 1 else first + lgamma(own + k) - start
                     else:
-                        place.append(None)
-                        row.append(own)
+                        place.append(i)
                         word.append(w)
                         times.append(k)
-                        n_known.append(None)
-                        base.append(None)
-                        score.append(None)
+                        sums.append((None, None, None))
                 place.append(i)
-                row.append(own)
                 word.append(None)
                 times.append(tokens)
-                n_known.append(n)
-                base.append(sums[0])
-                score.append(sums[1])
-            place = pa.array(place, pa.int32())
+                sums.append((n_known, base, score + lgamma(TEXT_WEIGHT) - lgamma(TEXT_WEIGHT + tokens)))
+            at = pa.array(place, pa.int32())
+            n_known, base, score = zip(*sums, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(place), batch.column("learn").take(place),
-                 pa.array(row, pa.int64()), pa.array(word, pa.binary()), pa.array(times, pa.int64()),
+                [*(batch.column(c).take(at) for c in ("doc_id", "learn", "row", "language")),
+                 pa.array(word, pa.binary()), pa.array(times, pa.int64()),
                  pa.array(n_known, pa.int64()), pa.array(base, pa.float64()), pa.array(score, pa.float64())],
-                names=["doc_id", "learn", "row", "word", "times", "n_known", "base_score", "score"])
+                names=["doc_id", "learn", "row", "language", "word", "times", "n_known", "base_score", "ln"])
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     parts = stored(map_batches(numbered, look_up,
                                f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, learn boolean, row long, "
-                               "word binary, times long, n_known long, base_score double, score double"), "text_parts")
-    rare = (parts.where("word is not null").select("row", "word", "times")
-            .join(scored.where(~frequent), "word")
-            .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-                                F.sum(F.col("times") * (F.log10(F.col("n") + 1) - space)).alias("rare_base"),
-                                F.sum(F.col("times") * F.col("log10")).alias("rare_score")))
+                               "language string, word binary, times long, n_known long, base_score double, ln double"),
+                   "text_parts")
+    times, own = F.col("times"), F.lit(TEXT_WEIGHT) * F.exp("ln")
+    again = F.when(times > 1, F.aggregate(F.sequence(F.lit(1).cast("long"), times - 1), F.lit(0.0),
+                                          lambda s, i: s + F.log(own + i))).otherwise(0.0)
+    rare = (parts.where("word is not null").select("row", "language", "word", "times")
+            .join(scored.where(~frequent), ["language", "word"])
+            .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("rare_known"),
+                                F.sum(times * (F.log10(F.col("n") + 1) - space)).alias("rare_base"),
+                                F.sum(math.log(TEXT_WEIGHT) + F.col("ln") + again).alias("rare_ln")))
     return (parts.where("word is null").join(rare, "row", "left")
-            .select("doc_id", (~F.col("learn")).alias("held_out"), F.col("times").alias("n_tokens"),
+            .select("doc_id", (~F.col("learn")).alias("held_out"), times.alias("n_tokens"),
                     (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("base_score") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-                    (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score")))
+                    ((F.col("ln") + F.coalesce("rare_ln", F.lit(0.0))) / math.log(10)).alias("score")))

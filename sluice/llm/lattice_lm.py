@@ -34,7 +34,7 @@ from sluice.llm.tables import stored
 
 PASSES = 2
 #: A word is frequent if it makes up at least one in so many training tokens, so there are no more such words.
-FREQUENT = 100_000
+FREQUENT = 300_000
 #: Taken off each word's count in favour of words that were not seen.
 DISCOUNT = 0.75
 #: Longer words (in bytes) are never looked up, which bounds the size of what is sent to the workers.

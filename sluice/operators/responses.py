@@ -104,6 +104,13 @@ def response_error_rates(responses: DataFrame) -> DataFrame:
             .withColumn("error_rate", 1 - F.col("ok") / F.col("calls")))
 
 
+def without_bodies(responses: DataFrame) -> DataFrame:
+    """Each attempt with ``ok`` (status 200 and a JSON object body) in place of its body, so that shuffles stay narrow."""
+    ok = (F.col("http_status") == 200) & F.col("_object").isNotNull()
+    return (with_parsed(responses.select(*REQUEST_KEY, "http_status", "fetched_at", "response_id", "body"))
+            .withColumn("ok", F.coalesce(ok, F.lit(False))).drop("body", "_value", "_object"))
+
+
 def latest_attempts(responses: DataFrame, keys: list[str] = REQUEST_KEY) -> DataFrame:
     """One row per request key: the latest attempt (latest fetched_at, then largest response_id).
 
@@ -118,9 +125,7 @@ def latest_attempts(responses: DataFrame, keys: list[str] = REQUEST_KEY) -> Data
 
 def refetch_failed_requests(responses: DataFrame) -> DataFrame:
     """Requests whose latest attempt is not a success (status 200 with a JSON object body)."""
-    latest = with_parsed(latest_attempts(responses))
-    success = (F.col("http_status") == 200) & F.col("_object").isNotNull()
-    return (latest.where(~F.coalesce(success, F.lit(False)))
+    return (latest_attempts(without_bodies(responses)).where(~F.col("ok"))
             .select(*REQUEST_KEY, "attempts", F.col("http_status").alias("last_status")))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions.messages import message_key, message_value
 from sluice.functions.naming import table_name
 from sluice.operators import planning
-from sluice.operators.responses import enriched_record, latest_attempts, with_parsed
+from sluice.operators.responses import enriched_record, latest_attempts, with_parsed, without_bodies
 from sluice.session import run_folder
 from sluice.sources import topic
 from sluice.sources.catalogue import Catalogue, load_catalogue
@@ -116,18 +116,18 @@ def latest_outcomes(responses: DataFrame) -> DataFrame:
     return latest_attempts(responses)
 
 
-def attach_outcomes(requests: DataFrame, outcomes: DataFrame, how: str = "inner") -> DataFrame:
-    """Join requests (entity_id, ...) to outcomes (ocid, ...); grades match null to null.
-
-    Bodies are parsed after the join, so only the responses of these
-    requests are parsed.
-    """
+def match_outcomes(requests: DataFrame, outcomes: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
+    """Join requests (entity_id, ...) to ``columns`` of outcomes (ocid, ...); grades match null to null."""
     r, o = requests.alias("r"), outcomes.alias("o")
     cond = ((F.col("r.run_id") == F.col("o.run_id")) & (F.col("r.entity_id") == F.col("o.ocid"))
             & (F.col("r.request_date") == F.col("o.request_date")) & (F.col("r.dataset") == F.col("o.dataset"))
             & F.col("r.skill_grade").eqNullSafe(F.col("o.skill_grade")))
-    joined = r.join(o, cond, how).select("r.*", F.col("o.http_status"), F.col("o.body"), F.col("o.fetched_at"),
-                                         F.col("o.response_id"))
+    return r.join(o, cond, how).select("r.*", *[F.col(f"o.{c}") for c in columns])
+
+
+def attach_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Requests with their outcomes; only the responses of these requests are parsed."""
+    joined = match_outcomes(requests, outcomes, ["http_status", "body", "fetched_at", "response_id"])
     return with_parsed(joined).drop("_value", "body")
 
 
@@ -158,10 +158,10 @@ def backfill_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalogue = _catalogue(spark, tables_dir)
     plan = _plan(spark, tables_dir)
     requests = planned_requests(plan, catalogue)
-    outcomes = latest_outcomes(read_table(spark, tables_dir, "character_responses"))
-    attached = attach_outcomes(requests, outcomes, "left")
+    outcomes = latest_attempts(without_bodies(read_table(spark, tables_dir, "character_responses")))
+    attached = match_outcomes(requests, outcomes, ["response_id", "ok"], "left")
     fetched = F.col("response_id").isNotNull()
-    ok = fetched & F.coalesce((F.col("http_status") == 200) & F.col("_object").isNotNull(), F.lit(False))
+    ok = fetched & F.col("ok")
     per_run = attached.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("planned"), F.count(F.when(ok, 1)).alias("done"),
         F.count(F.when(fetched & ~ok, 1)).alias("failed"), F.count(F.when(~fetched, 1)).alias("missing"))

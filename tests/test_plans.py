@@ -43,3 +43,27 @@ def test_filter_on_decoded_messages_stays_above_the_decode(spark):
     text = plan_text(topic_jobs.message_redeliveries(spark, SF))
     # the filter tests the decoded error column; it is not rewritten into a second decode below it
     assert "Filter isnull(error#" in text and "Generate inline" in text
+
+
+def test_latest_attempts_shuffle_no_bodies(spark):
+    from sluice.plans import backfill_jobs
+
+    for job in (response_jobs.refetch_failed_requests, backfill_jobs.backfill_progress):
+        optimized = job(spark, SF)._jdf.queryExecution().optimizedPlan().toString()
+        aggregates = [line for line in optimized.splitlines() if "max_by" in line]
+        assert aggregates and not any("body" in line for line in aggregates)
+
+
+def test_a_batch_reads_only_its_own_runs(spark, tmp_path):
+    from sluice.streaming import consumer, jobs
+
+    outcomes = jobs.recorded_outcomes(spark, SF, str(tmp_path))
+    run = outcomes.select("run_id").first()[0]
+    requests = (outcomes.where(outcomes.run_id == run)
+                .selectExpr("run_id", "ocid AS entity_id", "request_date", "dataset", "skill_grade"))
+    fetched = consumer.recorded_fetcher(outcomes)(requests)
+    assert fetched.count() == requests.count() > 0
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # shows all pushed filters
+    text = plan_text(consumer.recorded_fetcher(outcomes)(requests))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert f"EqualTo(run_id,{run})" in text  # the range from the first to the last run, here one

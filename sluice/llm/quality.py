@@ -2,7 +2,8 @@
 
 Prose costs about as many tokens a character as other prose of its language. Symbols, encoded data and shouting cost
 more, endless repetition has little token entropy, and broken encodings fall back to single bytes. Each language has
-its own band for each of these measures, taken from the quartiles of all its documents.
+its own band for each of these measures, taken from the quartiles of all its documents. Copies and near copies of a text
+count once there, so a text that is repeated very often doesn't narrow the band around itself.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ REMEMBERED = 300_000
 COUNTS = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
           "n_repeat_words": pa.int64()}
 FERTILITY = {"chars_per_token": pa.float64(), "byte_share": pa.float64(), "token_entropy": pa.float64()}
+#: Texts that agree in a mark count as one for the bands. A mark is the smallest hash of so many neighbouring words, so an
+#: edit rarely changes all marks, while different texts rarely share one.
+MARK_WORDS = 8
+MARKS = {"mark_1": pa.int64(), "mark_2": pa.int64(), "mark_3": pa.int64()}
+MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -57,6 +64,20 @@ def repeated_lines(text: bytes) -> int:
     return sum(k - 1 for line, k in Counter(lines).items() if k > 1 and line.split())
 
 
+def marks(words: np.ndarray) -> list[int]:
+    """The smallest hash of ``MARK_WORDS`` neighbouring words under each of ``MIXERS``; ``words`` holds hashes of words."""
+    size = min(MARK_WORDS, len(words))
+    if not size:
+        return [0] * len(MIXERS)
+    phrases = np.zeros(len(words) - size + 1, np.uint64)
+    for i in range(size):
+        phrases = phrases * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(phrases)]
+    phrases ^= phrases >> np.uint64(32)
+    mixed = phrases * MIXERS[:, None]
+    mixed ^= mixed >> np.uint64(29)
+    return (mixed * MIXERS[0]).min(axis=1).view(np.int64).tolist()
+
+
 class Fertility:
     """Token ids of words under a SentencePiece model; those of the words met so far lie in one array."""
 
@@ -68,6 +89,7 @@ class Fertility:
 
     def _clear(self) -> None:
         self._met: dict[bytes, int] = {}
+        self._hashes = np.zeros(0, np.uint64)
         self._ids, self._start = np.zeros(0, np.uint16 if self._size <= 1 << 16 else np.uint32), np.zeros(1, np.int64)
 
     def learn(self, words: Iterable[bytes]) -> None:
@@ -77,22 +99,23 @@ class Fertility:
         if new:
             ids = self._model.encode([w.decode(errors="replace") for w in new], num_threads=1)
             self._met.update(zip(new, range(len(self._met), len(self._met) + len(new)), strict=True))
+            self._hashes = np.append(self._hashes, np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)))
             ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
             self._ids = np.concatenate([self._ids, np.array([i for own in ids for i in own], self._ids.dtype)])
             self._start = np.concatenate([self._start, self._start[-1] + ends])
 
-    def measure(self, words: list[bytes], chars: int) -> tuple[float | None, float | None, float | None]:
-        """Characters a token, share of byte tokens, and entropy of the tokens in bits, of words learnt before."""
+    def measure(self, words: list[bytes], chars: int) -> tuple[float | int | None, ...]:
+        """Characters a token, share of byte tokens, entropy of the tokens in bits, and marks, of words learnt before."""
         at = np.fromiter(map(self._met.__getitem__, words), np.int64, len(words))
         start = self._start[at]
         length = self._start[at + 1] - start
         n = int(length.sum())
         if not n:
-            return None, None, None
+            return None, None, None, *marks(self._hashes[at])
         ids = self._ids[np.repeat(start - np.cumsum(length) + length, length) + np.arange(n)]
         counts = np.bincount(ids, minlength=self._size)
         held = counts[counts > 0] / n
-        return chars / n, float(counts[self._bytes].sum() / n), float(-(held * np.log2(held)).sum())
+        return chars / n, float(counts[self._bytes].sum() / n), float(-(held * np.log2(held)).sum()), *marks(self._hashes[at])
 
 
 @lru_cache(2)
@@ -101,13 +124,15 @@ def _fertility(model: bytes) -> Fertility:
 
 
 def measured(docs: DataFrame, model_file: str) -> DataFrame:
-    """``docs`` (which has ``text`` and none of the new names) with the columns of ``COUNTS`` and ``FERTILITY``.
+    """``docs`` (which has ``text`` and none of the new names) with the columns of ``COUNTS``, ``FERTILITY`` and ``MARKS``.
 
     Words lie between ASCII white space. Fertility is null for a text without words; null texts count as empty.
     """
     with open(model_file, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
+    columns = COUNTS | FERTILITY | MARKS
+
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fertility = _fertility(model.value)
         for batch in slices(batches, "text"):
@@ -119,11 +144,11 @@ def measured(docs: DataFrame, model_file: str) -> DataFrame:
                 chars = len(text) - sum(map(text.count, SPACES))
                 rows.append((len(words), chars, sum(map(text.count, SYMBOLS)), repeated_lines(text.encode()),
                              repeated_words(words), *fertility.measure(words, chars)))
-            new = [pa.array(values, kind) for values, kind in zip(zip(*rows), (COUNTS | FERTILITY).values(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *COUNTS, *FERTILITY])
+            new = [pa.array(values, kind) for values, kind in zip(zip(*rows), columns.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *columns])
 
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
-    return map_batches(docs, work, kept + ", ".join([f"{c} long" for c in COUNTS] + [f"{c} double" for c in FERTILITY]))
+    return map_batches(docs, work, kept + ", ".join(f"{c} {'double' if c in FERTILITY else 'long'}" for c in columns))
 
 
 def base_failed() -> Column:
@@ -134,11 +159,17 @@ def judged(measures: DataFrame, language: str, reach: float = REACH) -> DataFram
     """``measures`` (a stored result of ``measured``, read twice) with ``base_failed`` and ``kept``.
 
     A document is kept if it passes the plain rules and its fertility lies within the bands of its language. Bands
-    come from the documents that pass the plain rules. A null language is a language of its own.
+    come from the documents that pass the plain rules, one of each group of copies. A null language is a language of its
+    own.
     """
     rows = measures.withColumn("base_failed", base_failed())
     own = F.coalesce(F.col(language).cast("string"), F.lit(""))
-    quartiles = (rows.where(~F.col("base_failed")).groupBy(own.alias("band_of"))
+    different = rows.where(~F.col("base_failed")).select(own.alias("band_of"), *MARKS, *FERTILITY)
+    for mark in MARKS:
+        others = [c for c in different.columns if c not in ("band_of", mark)]
+        different = (different.groupBy("band_of", mark).agg(F.min(F.struct(*others)).alias("one"))
+                     .select("band_of", mark, "one.*"))
+    quartiles = (different.groupBy("band_of")
                  .agg(*[F.percentile_approx(c, [0.25, 0.75], 10_000).alias(f"{c}_quartiles") for c in FERTILITY]))
     rows = rows.join(quartiles, own == F.col("band_of"), "left")
     outside = F.lit(False)
@@ -148,7 +179,7 @@ def judged(measures: DataFrame, language: str, reach: float = REACH) -> DataFram
         width = reach * noise * F.greatest(high - low, 0.01 * high, F.lit(0.005))  # some width even if quartiles agree
         outside = outside | ~F.col(c).between(low - width, high + width)
     return (rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False)))
-            .drop("band_of", *[f"{c}_quartiles" for c in FERTILITY]))
+            .drop("band_of", *MARKS, *[f"{c}_quartiles" for c in FERTILITY]))
 
 
 def verdicts(docs: DataFrame, model_file: str) -> DataFrame:

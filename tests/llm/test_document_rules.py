@@ -33,6 +33,28 @@ def test_quality_counts(spark):
     assert quality.verdicts(docs.limit(0), MODEL).count() == 0
 
 
+def test_copies_leave_the_bands_of_a_language_alone(spark):
+    rng = random.Random(3)
+    plain, rare = "the people of this town have seen many good days".split(), "xylograph quokka zeugma fjordic".split()
+    text = lambda share: [rng.choice(rare if rng.random() < share else plain) + rng.choice("abcdefgh") for _ in range(300)]
+    clean = [(i, "en", " ".join(text(i / 120))) for i in range(60)]
+    one = text(.2)
+    copies = [(1000 + i, "en", " ".join(one)) for i in range(100)]
+    for i in range(100):  # each with a few words changed
+        own = one.copy()
+        for at in rng.sample(range(300), 6):
+            own[at] = rng.choice(plain) + str(i)
+        copies.append((2000 + i, "en", " ".join(own)))
+
+    def kept(rows):
+        docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+        return {r.doc_id for r in quality.verdicts(docs, MODEL).collect() if r.kept}
+
+    alone = kept(clean)
+    assert len(alone) > 50
+    assert alone <= kept(clean + copies)
+
+
 def test_license_phrases_and_edited_notices(spark):
     texts = ["The MIT-License; mit license mit\nlicense", "permit license", None, "Apache  License and General Public License",
              "Permision is hereby granted, free of charge, to any persons obtaining a copy", "nothing here"]

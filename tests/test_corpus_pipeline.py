@@ -1,0 +1,26 @@
+"""Stages that drop documents tell rows apart even if ids are missing or repeated; the texts are made up."""
+
+import random
+
+import corpus_pipeline
+
+RNG = random.Random(8)
+TEXTS = [" ".join("".join(RNG.choice("abcdefgh") for _ in range(6)) for _ in range(80)) for _ in range(6)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d, e, _ = TEXTS
+    rows = [(1, a), (1, a), (None, a), (2, b), (3, b), (3, c), (None, d), (None, d), (None, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted([(1, a), (2, b), (3, c), (None, d), (None, e)], key=repr)
+
+
+def test_only_rows_with_a_leak_go(spark, tmp_path):
+    item = TEXTS[5][:200]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, TEXTS[0]), (1, f"{TEXTS[1]} {item}"), (None, item), (None, TEXTS[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted([rows[0], rows[3]], key=repr)

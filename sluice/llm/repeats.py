@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sluice.llm.batches import map_batches, raw_texts, slices
 from sluice.llm.tables import stored
 
+# A place is (id, content, first word, end), with the id as ``_in_order`` gives it.
 WINDOW = 20
 SEED_WORDS = 8
 #: Seeds are counted by the last bits of their hash, so the map of recurring ones that every worker gets has at most
@@ -36,6 +37,11 @@ FREQUENT, FREQUENT_SHARE = 2_000, 1 / 50_000
 SEGMENTS_AT_ONCE = 100_000
 
 
+def _in_order(doc_id) -> tuple:
+    """Ids that can be compared with each other, null after all others."""
+    return doc_id is None, doc_id
+
+
 def _segments(split: list[list[bytes]]) -> tuple[np.ndarray, ...]:
     """For consecutive windows with a common seed: text, first window, end of the last window, and the seed's hash."""
     sizes = np.fromiter(map(len, split), np.int64, len(split))
@@ -148,6 +154,7 @@ def _covered(docs: DataFrame) -> DataFrame:
 
     def batch_of(rows: list[tuple], like: pa.DataType) -> pa.RecordBatch:
         columns = list(zip(*rows)) if rows else [[]] * len(names)
+        columns[1] = [doc_id for _, doc_id in columns[1]]
         kinds = (pa.int64(), like, pa.int64(), pa.int32(), pa.int32(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
@@ -159,7 +166,7 @@ def _covered(docs: DataFrame) -> DataFrame:
             slot = (seed & np.uint64((1 << MOST_SLOT_BITS) - 1)).astype(np.int64)
             on = (held[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
             single = np.isin(slot[on], often)
-            ids, contents = batch.column("doc_id").to_pylist(), batch.column("content").to_pylist()
+            ids, contents = [*map(_in_order, batch.column("doc_id").to_pylist())], batch.column("content").to_pylist()
             first: dict[bytes, tuple] = {}
             rows, own, joined, ends = [], None, b"", []
             for t, a, b, key, alone in zip(*(x[on].tolist() for x in (text, start, stop, seed.view(np.int64))),
@@ -195,7 +202,8 @@ def _covered(docs: DataFrame) -> DataFrame:
         for batch in batches:
             like = batch.column("doc_id").type
             rows = []
-            for key, *place, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for key, doc_id, *place, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                place = (_in_order(doc_id), *place)
                 if words is None:
                     rows.append((key, *place, None))
                     continue
@@ -206,7 +214,6 @@ def _covered(docs: DataFrame) -> DataFrame:
                     seed = key
                     if len(first) > SEGMENTS_AT_ONCE:
                         yield found()
-                place = tuple(place)
                 if own.setdefault(words, place) != place:  # rows come in order
                     rows.append((key, *place, None))
             yield batch_of(rows, like)
@@ -216,7 +223,8 @@ def _covered(docs: DataFrame) -> DataFrame:
             yield found()
 
     schema = f"seed long, doc_id {id_type}, content long, start int, stop int, words binary"
-    ordered = map_batches(docs, send, schema).repartition("seed").sortWithinPartitions("seed", "doc_id", "content", "start")
+    ordered = (map_batches(docs, send, schema).repartition("seed")
+               .sortWithinPartitions("seed", F.asc_nulls_last("doc_id"), "content", "start"))
     return map_batches(ordered, search, schema).select("doc_id", "content", "start", "stop")
 
 
@@ -224,11 +232,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """For each row ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by one space.
 
     Words lie between ASCII white space. A word goes if a window over it equals one that starts earlier: in a smaller
-    ``doc_id``, or before it in the same document. Rows with the same id and text are one document; of different texts
-    with the same id, the order is fixed but arbitrary. Null texts count as empty. ``doc_id`` must not be null.
+    ``doc_id``, or before it in the same document. A null ``doc_id`` comes after all others. Rows with the same id (or
+    both without one) and the same text are one document; of different texts with the same id, the order is fixed but
+    arbitrary. Null texts count as empty.
     """
     rows = docs.select("doc_id", "text").withColumn("content", F.xxhash64("text"))
-    covered = (_covered(rows).groupBy("doc_id", "content")
+    covered = (_covered(rows).groupBy(F.col("doc_id").alias("covered_id"), F.col("content").alias("covered_content"))
                .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("ranges")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,5 +256,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return map_batches(rows.join(covered, ["doc_id", "content"], "left").select("doc_id", "text", "ranges"), cut,
+    same = F.col("doc_id").eqNullSafe(F.col("covered_id")) & F.col("content").eqNullSafe(F.col("covered_content"))
+    return map_batches(rows.join(covered, same, "left").select("doc_id", "text", "ranges"), cut,
                        f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept string")

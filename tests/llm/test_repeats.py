@@ -47,3 +47,15 @@ def test_repeated_rows_are_one_document(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
     assert sorted((r.doc_id, r.n_removed) for r in repeats.without_repeats(docs).collect()) == [(1, 0), (1, 0), (2, 30)]
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("frequent", [2000, 1])
+def test_rows_without_id_come_last(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    text = " ".join(map(str, range(30)))
+    rows = [(None, text + " end"), (5, "start " + text), (None, "other " + text), (None, None), (9, text)]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        got = [(r.doc_id, r.n_removed, r.kept) for r in repeats.without_repeats(docs).collect()]
+        assert sorted(got, key=repr) == sorted([(None, 30, "end"), (5, 0, "start " + text), (None, 30, "other"),
+                                                (None, 0, ""), (9, 30, "")], key=repr)

@@ -8,9 +8,13 @@ text's distinct words that hold it.
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +32,28 @@ LEAST_SCORE, LEAST_DOCUMENTS = 5.0, 4
 TOXIC_GRADES = 3
 STEPS, RATE, SHRINK = 500, 0.05, 1e-4
 REMEMBERED = 500_000
-#: Bytes of words: letters in lower case and everything outside ASCII.
+#: Features are counted in portions of about so many, which bounds a task's memory.
+FEATURES_AT_ONCE = 1_000_000
+#: Bytes of words: letters in lower case and everything outside ASCII but punctuation and spaces (``BETWEEN_WORDS``).
 TO_LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256))
+BETWEEN_WORDS = re.compile("[\x85\u200b%s]+" % "".join(
+    c for c in map(chr, range(0x80, sys.maxunicode + 1)) if unicodedata.category(c)[0] in "PZ"))
 
 
 def distinct_words(text: bytes) -> set[bytes]:
+    if not text.isascii():
+        text = BETWEEN_WORDS.sub(" ", text.decode(errors="replace")).encode()
     return set(text.lower().translate(TO_LETTERS).split())
 
 
-def word_features(word: bytes) -> set[str]:
-    """The word with its bounds, and its sequences of four and five letters (from words of at most 40)."""
+def word_features(word: bytes, known: Container[str] | None = None) -> set[str]:
+    """The word with its bounds, and all its sequences of four and five letters; only those in ``known``, if given.
+
+    In scripts without spaces a word may be as long as a text.
+    """
     own = f"^{word.decode(errors='replace')}$"
-    short = own[:42]
-    return {own, *(short[i:i + n] for n in (4, 5) for i in range(len(short) - n + 1))}
+    found = chain([own], (own[i:i + n] for n in (4, 5) for i in range(len(own) - n + 1)))
+    return set(found) if known is None else {f for f in found if f in known}
 
 
 @dataclass(frozen=True)
@@ -51,7 +64,7 @@ class Severity:
     thresholds: tuple[float, ...]
 
     def word(self, word: bytes) -> float:
-        return sum(self.weights.get(f, 0.0) for f in word_features(word))
+        return sum(map(self.weights.__getitem__, word_features(word, self.weights)))
 
     def chances(self, score: np.ndarray) -> np.ndarray:
         """For each threshold the chance that the grade lies above it."""
@@ -112,14 +125,22 @@ def fit(docs: DataFrame, labels: DataFrame, flag: str = "toxic") -> Severity:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (Counter(), Counter())
         n = [0, 0]
+
+        def counted() -> pa.RecordBatch:
+            names = [*held[0].keys() | held[1].keys(), ""]
+            columns = [pa.array([*(c[f] for f in names[:-1]), k], pa.int64()) for c, k in zip(held, n, strict=True)]
+            n[:] = 0, 0
+            for c in held:
+                c.clear()
+            return pa.RecordBatch.from_arrays([pa.array(names), *columns], names=["feature", "other", "toxic"])
+
         for batch in slices(batches, "text"):
             for text, flagged in zip(raw_texts(batch), batch.column("flag").to_pylist(), strict=True):
                 held[flagged > 0].update(set().union(*map(word_features, distinct_words(text))))
                 n[flagged > 0] += 1
-        names = [*held[0].keys() | held[1].keys(), ""]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names), *(pa.array([*(c[f] for f in names[:-1]), k], pa.int64()) for c, k in zip(held, n, strict=True))],
-            names=["feature", "other", "toxic"])
+                if len(held[0]) + len(held[1]) > FEATURES_AT_ONCE:
+                    yield counted()
+        yield counted()
 
     counts = map_batches(sample, count, "feature string, other long, toxic long").groupBy("feature").agg(
         F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).persist()
@@ -145,7 +166,7 @@ def fit(docs: DataFrame, labels: DataFrame, flag: str = "toxic") -> Severity:
                 if len(met) > REMEMBERED:
                     met.clear()
                 for word in own.difference(met):
-                    met[word] = [place[f] for f in word_features(word) if f in place]
+                    met[word] = [place[f] for f in word_features(word, place)]
                 held = [met[word] for word in own if met[word]]
                 rows.append(Counter(f for features in held for f in features))
                 words.append(len(held))

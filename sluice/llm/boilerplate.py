@@ -16,6 +16,9 @@ from sluice.llm.tables import stored
 FEWEST_SITES = 10
 #: Shorter lines (in words) say too little to be boilerplate.
 FEWEST_WORDS = 3
+#: Scripts that put no spaces between words, and how many of their letters say as much as ``FEWEST_WORDS`` words.
+UNSPACED = {r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}": 6,
+            r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}": 12}
 #: Base-2 logarithm of a sketch's registers; the estimate's standard error is 1.04 / sqrt(2 ** 10), about 3 %.
 SKETCH_SIZE = 10
 #: Relative distance from the threshold within which lines are counted exactly, over four standard errors.
@@ -28,7 +31,10 @@ def line_key(line: Column) -> Column:
 
 
 def _counts(line: Column) -> Column:
-    return line.rlike(rf"[^\x20\x09-\x0D]+([\x20\x09-\x0D]+[^\x20\x09-\x0D]+){{{FEWEST_WORDS - 1}}}")
+    enough = line.rlike(rf"[^\x20\x09-\x0D]+([\x20\x09-\x0D]+[^\x20\x09-\x0D]+){{{FEWEST_WORDS - 1}}}")
+    for script, letters in UNSPACED.items():
+        enough = enough | line.rlike(rf"^(?:[^{script}]*+[{script}]){{{letters}}}")
+    return enough
 
 
 def shared_lines(lines: DataFrame, fewest_sites: int = FEWEST_SITES) -> DataFrame:

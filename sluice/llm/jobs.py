@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import (boilerplate, byte_bpe, lattice_lm, leaks, licenses, quality, repeats, simhash, token_counts,
-                        toxicity)
+from sluice.llm import (boilerplate, byte_bpe, infill, lattice_lm, leaks, licenses, mixing, quality, repeats, resampling,
+                        simhash, token_counts, toxicity)
+from sluice.llm.ranking import numbered
 from sluice.sources.tables import read_table
 
 
@@ -74,3 +75,24 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is worth keeping."""
     return quality.verdicts(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's form as a fill-in-the-middle example, with digests of the example and of the text made from it."""
+    return (infill.fill_in_middle(read_table(spark, tables_dir, "documents"))
+            .select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                    F.sha2("output", 256).alias("output_sha256"),
+                    F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 5, 2 and 1 in turn, in their order."""
+    docs = read_table(spark, tables_dir, "documents")
+    places = numbered(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
+    weight = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.col("place") - 1).cast("int") % 3 + 1)
+    return mixing.mix(docs, places.select("source", weight.alias("weight")))
+
+
+def target_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance weights of every document towards the benchmark texts, and a sample drawn by them."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

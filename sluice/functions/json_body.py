@@ -17,16 +17,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 FAILURE_PREFIX = "API request failed: "
 
+#: Deeper values would overflow the stack of a task, so they don't count as JSON.
+WIDE_LIMITS = {"maxNestingDepth": "1202", "maxNumLen": "1000000000", "maxStringLen": "2000000000"}
+
 
 def json_value(body: Column) -> Column:
-    """VARIANT of ``body`` when it is exactly one JSON value, else null."""
-    closes = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
-    wrapped = F.try_parse_json(F.concat(F.lit("[0,"), body, F.lit("]")))
-    value = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(closes & value.isNotNull() & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), value)
+    """VARIANT of ``body`` when it is exactly one JSON value, else null.
+
+    The usual parser refuses very long numbers and strings, and nesting beyond 1,000 levels. The few bodies that it can't
+    read get a second try under ``WIDE_LIMITS``. A number beyond the range of doubles is held as infinity.
+    """
+    before, after = F.concat(F.lit("[0,"), body, F.lit("]")), F.concat(F.lit("["), body, F.lit(",0]"))
+
+    def only_value(wrapped: Column, closes: Column) -> Column:
+        value = F.try_variant_get(wrapped, "$[1]", "variant")
+        return F.when(closes & value.isNotNull() & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), value)
+
+    def widely(text: Column) -> Column:
+        return F.from_json(text, "variant", WIDE_LIMITS)
+
+    return F.coalesce(
+        only_value(F.try_parse_json(before), F.coalesce(F.json_array_length(after) == 2, F.lit(False))),
+        only_value(widely(before), F.coalesce(F.size(as_array(widely(after))) == 2, F.lit(False))))
 
 
 def as_object(value: Column) -> Column:
@@ -49,6 +65,20 @@ def member(obj: Column, name: str) -> Column:
     return F.element_at(obj, F.lit(name))
 
 
+def typed(value: Column, kind_of_column: DataType) -> Column:
+    """``value`` (VARIANT) as a column type made of strings, whole numbers, arrays and structs.
+
+    Whatever is absent or of another JSON kind than its place in that type is null.
+    """
+    if isinstance(kind_of_column, StructType):
+        members = [typed(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in kind_of_column]
+        return F.when(as_object(value).isNotNull(), F.struct(*members))
+    if isinstance(kind_of_column, ArrayType):
+        return F.transform(as_array(value), lambda element: typed(element, kind_of_column.elementType))
+    name = {"string": "STRING", "bigint": "BIGINT"}[kind_of_column.simpleString()]
+    return F.when(kind(value) == name, F.try_variant_get(value, "$", kind_of_column.simpleString()))
+
+
 def string_member(obj: Column, name: str) -> Column:
     """A member's value when it is a JSON string, else null."""
     value = member(obj, name)

@@ -32,7 +32,7 @@ FLATTENINGS = {
 }
 
 
-def _now(spark: SparkSession, now: str | None) -> Column:
+def run_time(spark: SparkSession, now: str | None) -> Column:
     stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
     return F.lit(spark.range(1).select(stamp.alias("t")).first()["t"]).cast("timestamp")
 
@@ -108,25 +108,25 @@ def record_outcomes(store: LedgerStore, loads: DataFrame, outcomes: DataFrame, n
     store.append(updated)
 
 
-def _finish(spark: SparkSession, outcomes: DataFrame, folder: str, name: str) -> DataFrame:
+def kept(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Materialise rows once, to the run folder, and read them back.
 
     Used for what must not change while the job runs: the loads it works on
     (the ledger store it reads is appended to later in the same job) and
     its outcome rows.
     """
-    outcomes.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return spark.read.parquet(f"{folder}/{name}")
+    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.parquet(f"{folder}/{name}")
 
 
 def load_pending(spark: SparkSession, tables_dir: str, now: str | None = None,
                  folder: str | None = None) -> DataFrame:
     """Stage every READY load and advance it to STAGING or FAIL."""
-    stamp = _now(spark, now)
+    stamp = run_time(spark, now)
     folder = folder or run_folder(spark, "load_pending")
     store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
-    loads = _finish(spark, store.current().where(F.col("status") == "READY"), folder, "loads")
-    outcomes = _finish(spark, stage_loads(loads, _sources(spark, tables_dir), folder), folder, "outcomes")
+    loads = kept(store.current().where(F.col("status") == "READY"), folder, "loads")
+    outcomes = kept(stage_loads(loads, _sources(spark, tables_dir), folder), folder, "outcomes")
     record_outcomes(store, loads, outcomes, stamp)
     return outcomes
 
@@ -134,14 +134,14 @@ def load_pending(spark: SparkSession, tables_dir: str, now: str | None = None,
 def load_named(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None, now: str | None = None,
                folder: str | None = None) -> DataFrame:
     """Stage the loads named by id, whatever their status; unknown ids are reported and write nothing."""
-    stamp = _now(spark, now)
+    stamp = run_time(spark, now)
     folder = folder or run_folder(spark, "load_named")
     base = read_table(spark, tables_dir, "load_ledger")
     store = LedgerStore(spark, folder, base=base)
-    current = _finish(spark, store.current(), folder, "ledger_before")
+    current = kept(store.current(), folder, "ledger_before")
     wanted = (ids if ids is not None else caller_ids(base)).select("uuid").distinct()
     loads = current.join(wanted, "uuid", "left_semi")
-    staged = _finish(spark, stage_loads(loads, _sources(spark, tables_dir), folder), folder, "outcomes")
+    staged = kept(stage_loads(loads, _sources(spark, tables_dir), folder), folder, "outcomes")
     record_outcomes(store, loads, staged, stamp)
     unknown = wanted.join(current.select("uuid"), "uuid", "left_anti").select(
         "uuid", F.lit(None).cast("string").alias("source_path"), F.lit("ERROR").alias("new_status"),
@@ -231,13 +231,13 @@ def merge_roster(target: DataFrame, staged: DataFrame) -> DataFrame:
 def promote_roster(spark: SparkSession, tables_dir: str, now: str | None = None,
                    folder: str | None = None) -> DataFrame:
     """Claim staged loads, merge their characters into the roster, write it anew, mark the loads DONE."""
-    stamp = _now(spark, now)
+    stamp = run_time(spark, now)
     folder = folder or run_folder(spark, "promote_roster")
     store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
-    before = _finish(spark, store.current(), folder, "ledger_before")
+    before = kept(store.current(), folder, "ledger_before")
     claimed = ledger_claim(before, stamp).where(F.col("claimed")).select(*LEDGER_COLUMNS)
     store.append(claimed)
-    promoted = _finish(spark, store.current().where(
+    promoted = kept(store.current().where(
         (F.col("data_name") == "character/list") & (F.col("status") == "PROCESSING")), folder, "promoted_loads")
     paths = manifest(promoted, "character/list")
     docs = TableDocuments(read_table(spark, tables_dir, "roster_docs")).read(paths)

@@ -59,22 +59,13 @@ def ledger_rows(attempted: DataFrame, now: Column) -> DataFrame:
         F.col("message").alias("msg"), now.alias("update_date"))
 
 
-def file_records(attempted: DataFrame) -> DataFrame:
-    """(source_path, record_no, record) of READY attempts, each attempt being its path's only one.
+def winning_files(responses: DataFrame, classified: DataFrame) -> DataFrame:
+    """(source_path, content): the records of each path's winning attempt as one JSON array.
 
-    An attempt with no records still yields one row with a null record, so
-    its file is written as ``[]``.
+    Only the winners' bodies are parsed again, and each stays in its row.
     """
-    rows = attempted.where(F.col("status") == "READY").select(
-        "source_path", F.posexplode_outer(envelope_records(F.col("_value"))).alias("record_no", "_r"))
-    return rows.select("source_path", F.coalesce("record_no", F.lit(0)).cast("int").alias("record_no"),
-                       F.to_json("_r").alias("record"))
-
-
-def winner_records(responses: DataFrame, classified: DataFrame) -> DataFrame:
-    """Records of each path's winning attempt; only the winners' bodies are parsed again."""
     winners = responses.join(winning_attempts(classified).select("fetch_id"), "fetch_id", "left_semi")
-    return file_records(attempts(winners))
+    return attempts(winners).select("source_path", F.to_json(envelope_records(F.col("_value"))).alias("content"))
 
 
 def landing_path(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,10 +88,12 @@ def ledger_append(spark: SparkSession, tables_dir: str, now: str | None = None,
     stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
     folder = folder or run_folder(spark, "ledger_append")
     store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
-    rows = ledger_rows(attempts(_responses(spark, tables_dir)), _fixed_now(spark, stamp))
+    stamp = _fixed_now(spark, stamp)
+    rows = ledger_rows(attempts(_responses(spark, tables_dir)), stamp)
     store.append(rows.withColumnRenamed("load_id", "uuid"))
     written = store.versions().where(F.col("version") > 0).withColumnRenamed("uuid", "load_id")
-    return rows.select("fetch_id", "load_id").join(written, "load_id").select(
+    ids = _responses(spark, tables_dir).select("fetch_id", load_ids(F.col("fetch_id"), stamp).alias("load_id"))
+    return ids.join(written, "load_id").select(
         "fetch_id", "load_id", "data_name", "date_info", "source_path", "status", "msg", "update_date")
 
 
@@ -135,12 +128,16 @@ def ingest_snapshots(spark: SparkSession, tables_dir: str, now: str | None = Non
     """
     stamp = _fixed_now(spark, F.lit(now).cast("timestamp") if now else F.current_timestamp())
     folder = folder or run_folder(spark, "ingest_snapshots")
-    responses = _responses(spark, tables_dir)
+    store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
+    return collect_snapshots(_responses(spark, tables_dir), store, folder, stamp)
+
+
+def collect_snapshots(responses: DataFrame, store: LedgerStore, folder: str, stamp: Column) -> DataFrame:
+    """Land the winning attempts below ``folder``/landing, then record every attempt; one row per attempt."""
+    spark = responses.sparkSession
     classify_attempts(responses).write.mode("overwrite").parquet(f"{folder}/attempts")
     classified = spark.read.parquet(f"{folder}/attempts")
-    landing.write_json_arrays(winner_records(responses, classified), f"{folder}/landing").write.mode(
-        "overwrite").parquet(f"{folder}/landed_files")
-    store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
+    landing.write_files(winning_files(responses, classified), f"{folder}/landing").write.mode("overwrite").parquet(f"{folder}/landed_files")
     store.append(ledger_rows(classified, stamp).drop("fetch_id").withColumnRenamed("load_id", "uuid"))
     return classified.select("fetch_id", "source_path", "status", "record_count", "message",
                              load_ids(F.col("fetch_id"), stamp).alias("load_id"))
@@ -154,18 +151,16 @@ def failure_counts(ingested: DataFrame) -> DataFrame:
 def landing_write(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Land every path's winning records, twice, and read the files back.
 
-    Writing a second time must leave the same files, since each write
-    replaces a path's file rather than appending to it. The records are
-    computed once (winners only) and kept in the run folder for both writes.
+    Writing a second time must leave the same files, since each write replaces a path's file rather than appending to it.
+    The files' contents are computed once and kept in the run folder for both writes.
     """
     folder = folder or run_folder(spark, "landing_write")
     root = f"{folder}/landing"
     responses = _responses(spark, tables_dir)
-    winner_records(responses, classify_attempts(responses)).write.mode("overwrite").parquet(
-        f"{folder}/records")
-    records = spark.read.parquet(f"{folder}/records")
+    winning_files(responses, classify_attempts(responses)).write.mode("overwrite").parquet(f"{folder}/contents")
+    contents = spark.read.parquet(f"{folder}/contents")
     for _ in range(2):
-        landing.write_json_arrays(records, root).write.mode("overwrite").parquet(f"{folder}/landed_files")
+        landing.write_files(contents, root).write.mode("overwrite").parquet(f"{folder}/landed_files")
     return landing.read_json_array_sizes(spark, root)
 
 

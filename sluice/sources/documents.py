@@ -7,7 +7,11 @@ Both expose ``read(paths)``: the documents of the given source paths, with a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sluice.functions.json_body import as_array, json_value, typed
+from sluice.operators.common import evaluated_once
 from sluice.sources import landing
 
 ROSTER_DOC_SCHEMA = ("account_id string, character_list array<struct<ocid: string, character_name: string, "
@@ -27,29 +31,24 @@ class TableDocuments:
 
 
 class LandedFiles:
-    """Documents in landed JSON array files below ``root``, read with an explicit schema.
+    """Documents in landed JSON array files below ``root``, typed by an explicit schema.
 
-    Paths without a file are left out (``missing`` lists them) rather than
-    failing the scan; a file that holds ``[]`` gives one row of nulls. A file that does not parse yields rows with a
-    ``_corrupt_record`` column set, which staging turns into a failed load.
-    The path list handed to the reader is the manifest of one staging run,
-    one entry per file.
+    The manifest may name any number of files; each is opened by the task that has its row. Paths without a file are left
+    out (``missing`` lists them) rather than failing the scan. A file that holds ``[]`` gives one row of nulls, and one
+    that isn't a JSON array a row whose column ``_corrupt_record`` holds its text, which staging turns into a failed load.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark, self.root, self.schema = spark, root, schema
-
-    def existing(self, paths: DataFrame) -> DataFrame:
-        return landing.existing_paths(self.spark, self.root, paths.select("source_path").distinct())
+        self.spark, self.root = spark, root
+        self.schema = StructType.fromDDL(schema)
 
     def missing(self, paths: DataFrame) -> DataFrame:
-        wanted = paths.select("source_path").distinct()
-        return wanted.join(self.existing(wanted), "source_path", "left_anti")
+        return landing.read_files(paths, self.root).where("content is null").select("source_path")
 
     def read(self, paths: DataFrame) -> DataFrame:
-        existing = self.existing(paths)
-        present = [r.source_path for r in existing.toLocalIterator()]
-        if not present:
-            return self.spark.createDataFrame([], f"{self.schema}, {landing.CORRUPT} string, source_path string")
-        docs = landing.read_json_documents(self.spark, self.root, self.schema, present, keep_corrupt=True)
-        return existing.join(docs, "source_path", "left")
+        files = landing.read_files(paths, self.root).where("content is not null")
+        parsed = evaluated_once(files.withColumn("_records", as_array(json_value(F.col("content")))))
+        corrupt = F.when(F.col("_records").isNull(), F.col("content")).alias(landing.CORRUPT)
+        records = parsed.select("source_path", corrupt, F.explode_outer("_records").alias("_record"))
+        return records.select("source_path", landing.CORRUPT, typed(F.col("_record"), self.schema).alias("_document")).select(
+            "source_path", "_document.*", landing.CORRUPT)

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from sluice.session import ship_package
 
 WRITTEN_SCHEMA = "source_path string, records bigint"
+READ_AT_ONCE = 16_000_000
 
 
 def _filesystem(root: str):
@@ -89,6 +90,61 @@ def write_json_arrays(records: DataFrame, root: str, partitions: int | None = No
     return ordered.mapInArrow(write_partition, WRITTEN_SCHEMA)
 
 
+def write_files(files: DataFrame, root: str) -> DataFrame:
+    """Write ``files`` (source_path, content), one row a file, in the tasks that hold the rows.
+
+    Returns source_path of every file written; the write runs when that result is evaluated.
+    """
+    ship_package(files.sparkSession)
+
+    def write_partition(batches):
+        fs, base = _filesystem(root)
+        for batch in batches:
+            for path, content in zip(batch.column("source_path").to_pylist(), batch.column("content").to_pylist()):
+                target = f"{base}/{path}"
+                parent = os.path.dirname(target)
+                fs.create_dir(parent, recursive=True)
+                tmp = f"{parent}/.{os.path.basename(target)}.{uuid.uuid4().hex}.tmp"
+                with fs.open_output_stream(tmp) as stream:
+                    stream.write(content.encode("utf-8"))
+                fs.move(tmp, target)
+            yield pa.RecordBatch.from_arrays([batch.column("source_path")], names=["source_path"])
+
+    return files.select("source_path", "content").mapInArrow(write_partition, "source_path string")
+
+
+def read_files(paths: DataFrame, root: str) -> DataFrame:
+    """``source_path`` and ``content`` (text) of every distinct path; content is null where there is no file.
+
+    The paths stay in a table: each task opens the files of its own rows, so nothing is listed and the driver sees no
+    path. A file is one tenant's snapshot of one day and is held as a whole. Bytes that aren't UTF-8 are replaced.
+    """
+    spark = paths.sparkSession
+    ship_package(spark)
+
+    def read_partition(batches):
+        fs, base = _filesystem(root)
+        for batch in batches:
+            names, texts, held = [], [], 0
+            for path in batch.column("source_path").to_pylist():
+                try:
+                    with fs.open_input_stream(f"{base}/{path}") as stream:
+                        text = stream.read().decode("utf-8", errors="replace")
+                except FileNotFoundError:
+                    text = None
+                names.append(path)
+                texts.append(text)
+                held += len(text or "")
+                if held > READ_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(texts, pa.string())], names=["source_path", "content"])
+                    names, texts, held = [], [], 0
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(texts, pa.string())], names=["source_path", "content"])
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # given outright, as paths are short and files aren't
+    return paths.select("source_path").distinct().repartition(tasks, "source_path").mapInArrow(
+        read_partition, "source_path string, content string")
+
+
 def _relative_path(root: str):
     """``_metadata.file_path`` made relative to ``root``, whatever scheme prefix Spark adds."""
     bare = root.split("://", 1)[-1].replace("file:", "", 1).rstrip("/")
@@ -102,24 +158,10 @@ def _relative_path(root: str):
 CORRUPT = "_corrupt_record"
 
 
-def read_json_documents(spark: SparkSession, root: str, schema: StructType | str,
-                        paths: list[str] | None = None, keep_corrupt: bool = False) -> DataFrame:
-    """Documents of landed files below ``root`` with an explicit schema, plus their ``source_path``.
-
-    With ``keep_corrupt`` (``schema`` given as DDL text) a line that does not
-    parse, such as a truncated file, yields a row whose ``_corrupt_record``
-    holds the text, so its file can be failed rather than staged as empty.
-    """
-    if keep_corrupt:
-        schema = f"{schema}, {CORRUPT} string"
-    reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
-    if keep_corrupt:
-        reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
-    if paths is None:
-        df = reader.option("recursiveFileLookup", "true").json(root)
-    else:
-        df = reader.json([f"{root.rstrip('/')}/{p}" for p in paths])
-    return df.withColumn("source_path", _relative_path(root))
+def read_json_documents(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """Documents of all landed files below ``root`` with an explicit schema, plus their ``source_path``."""
+    reader = spark.read.schema(schema).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
+    return reader.json(root).withColumn("source_path", _relative_path(root))
 
 
 def read_json_array_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -134,36 +176,3 @@ def read_json_array_sizes(spark: SparkSession, root: str) -> DataFrame:
     rel = F.substring(F.col("path"), F.locate(bare + "/", F.col("path")) + F.lit(len(bare) + 1), F.lit(1 << 30))
     return files.select(rel.alias("source_path"),
                         F.json_array_length(F.col("content").cast("string")).cast("bigint").alias("records"))
-
-
-def existing_paths(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:
-    """The subset of ``paths`` (a source_path column) that has a landed file below ``root``.
-
-    Only the folders of the datasets the manifest names are listed, and only
-    file names of its days are kept (the distinct dataset and day pairs are
-    the one thing collected to the driver). File names are listed by the
-    binary-file source without reading content, then joined, so a missing
-    path never fails a scan.
-    """
-    parts = F.regexp_extract("source_path", r"^[^/]+/(.+)/([0-9]{8})_data\.json$", 1)
-    days = F.regexp_extract("source_path", r"^[^/]+/(.+)/([0-9]{8})_data\.json$", 2)
-    wanted = paths.select("source_path", parts.alias("_dataset"), days.alias("_day"))
-    plan = {}
-    for row in wanted.select("_dataset", "_day").distinct().toLocalIterator():
-        plan.setdefault(row["_dataset"], set()).add(row["_day"])
-    bare = root.split("://", 1)[-1].replace("file:", "", 1).rstrip("/")
-    found = None
-    for dataset, day_set in plan.items():
-        names = "{" + ",".join(sorted(f"{d}_data.json" for d in day_set)) + "}"
-        try:
-            listed = (spark.read.format("binaryFile").option("pathGlobFilter", names)
-                      .load(f"{root.rstrip('/')}/*/{dataset}").select(F.col("path").alias("_path")))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                continue
-            raise
-        found = listed if found is None else found.unionByName(listed)
-    if found is None:
-        return wanted.select("source_path").limit(0)
-    rel = F.substring(F.col("_path"), F.locate(bare + "/", F.col("_path")) + F.lit(len(bare) + 1), F.lit(1 << 30))
-    return wanted.select("source_path").join(found.select(rel.alias("source_path")), "source_path", "left_semi")

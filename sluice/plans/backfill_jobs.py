@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from sluice.functions.messages import message_key, message_value
 from sluice.functions.naming import table_name
 from sluice.operators import planning
+from sluice.operators.coverage import missing_responses
 from sluice.operators.responses import enriched_record, latest_attempts, with_parsed, without_bodies
 from sluice.session import run_folder
 from sluice.sources import topic
 from sluice.sources.catalogue import Catalogue, load_catalogue
+from sluice.sources.record_history import RecordHistory
 from sluice.sources.tables import read_table
 
 OUTCOME_COLUMNS = ["table_name", "run_id", "entity_id", "request_date", "skill_grade", "ok", "http_status", "record"]
@@ -172,6 +174,45 @@ def backfill_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
         "invalid")
 
 
+def plan_missing_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per character and dataset, the ranges of days that still lack a successful response."""
+    return missing_responses(read_table(spark, tables_dir, "roster_docs"), read_table(spark, tables_dir, "character_responses"),
+                             _catalogue(spark, tables_dir))
+
+
+def merge_backfill_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the responses into one history per table, a month of fetches after the other as they would arrive."""
+    history = RecordHistory(spark, f"{folder or run_folder(spark, 'merge_backfill_history')}/history")
+    responses = read_table(spark, tables_dir, "character_responses")
+    month = F.date_format("fetched_at", "yyyy-MM")
+    for row in responses.select(month.alias("month")).distinct().orderBy("month").collect():  # one row a month
+        history.merge(responses.where(month == row.month))
+    return history.read().select("table_name", "ocid", "request_date", "skill_grade", "response_id", "run_id", "fetched_at",
+                                 "record_date", "record")
+
+
+PLAN_MISSING_BACKFILL_SQL = """
+WITH listed AS (
+  SELECT e.ocid, CAST(try_strptime(nullif(regexp_extract(source_path, '([0-9]{8})_data\\.json$', 1), ''), '%Y%m%d') AS DATE) AS day
+  FROM (SELECT source_path, unnest(character_list) AS e FROM roster_docs)),
+wanted AS (
+  SELECT ocid, dataset, len(list_distinct(skill_grades)) AS grades, skill_grades,
+         CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT ocid, min(day) AS first_day, max(day) AS last_day FROM listed WHERE ocid IS NOT NULL AND day IS NOT NULL GROUP BY 1),
+       (SELECT * FROM dataset_catalogue WHERE family = 'backfill')),
+covered AS (
+  SELECT r.ocid, r.dataset, r.request_date AS day
+  FROM character_responses r JOIN dataset_catalogue c USING (dataset)
+  WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+  GROUP BY 1, 2, 3
+  HAVING any_value(len(c.skill_grades)) = 0
+      OR count(DISTINCT skill_grade) FILTER (WHERE list_contains(c.skill_grades, skill_grade)) = any_value(len(list_distinct(c.skill_grades)))),
+missing AS (
+  SELECT ocid, dataset, day, day - CAST(row_number() OVER (PARTITION BY ocid, dataset ORDER BY day) AS INTEGER) AS island
+  FROM wanted w WHERE NOT EXISTS (SELECT 1 FROM covered c WHERE c.ocid = w.ocid AND c.dataset = w.dataset AND c.day = w.day))
+SELECT ocid, dataset, min(day) AS from_date, max(day) AS to_date, count(*) AS days FROM missing GROUP BY ocid, dataset, island
+"""
+
 PARAM_SPLIT_SQL = """
 SELECT run_id, string_split(character_name, ',') AS names,
        CASE WHEN data_nm IS NULL OR data_nm = '' THEN NULL ELSE string_split(data_nm, ',') END AS datasets,

@@ -150,3 +150,10 @@ def test_backlog_reports_zero_for_missing_status(spark):
     df = spark.createDataFrame([("a", "READY")], "uuid string, status string")
     got = {r.status: r.n for r in ledger.ledger_backlog(df, ["READY", "STAGING", "READY"]).collect()}
     assert got == {"READY": 1, "STAGING": 0}
+
+
+def test_long_numbers_long_strings_and_deep_arrays_are_json(spark):
+    bodies = {"deep": "[" * 1100 + "]" * 1100, "digits": '{"a": ' + "1" * 1200 + "}", "long": '{"a": "' + "x" * 21_000_000 + '"}',
+              "deep and cut": "[" * 1100 + "]" * 1099, "deep and more": "[" * 1100 + "]" * 1100 + "]", "digits and more": "1" * 1200 + ",1"}
+    rows = spark.createDataFrame([*bodies.items()], "name string, body string").select("name", json_value(F.col("body")).isNotNull().alias("ok"))
+    assert {r.name for r in rows.collect() if r.ok} == {"deep", "digits", "long"}

@@ -35,6 +35,8 @@ BLOCK_BITS = 15
 #: A seed is very frequent from so many occurrences on, and from this share of all.
 FREQUENT, FREQUENT_SHARE = 2_000, 1 / 50_000
 SEGMENTS_AT_ONCE = 100_000
+#: Characters that may stand for words: those of Unicode without surrogates and NUL.
+MOST_LETTERS = 0x110000 - 0x800 - 1
 
 
 def _in_order(doc_id) -> tuple:
@@ -108,30 +110,42 @@ def _recurring(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return bits.ravel(), np.array(sorted(frequent), np.int64)
 
 
-def _find(occurrences: list[tuple], contents: list[bytes]) -> Iterator[tuple]:
+def _spelling(words: list[bytes], most_letters: int) -> tuple[dict[bytes, str], int]:
+    """Letters for each of the different ``words``, and how many each has.
+
+    That is one, or two where there are more words than letters. Second letters are never first ones, so a search can't
+    begin within a word.
+    """
+    def letter(n: int) -> str:
+        return chr(n + 1 if n + 1 < 0xD800 else n + 0x801)
+
+    if len(words) <= most_letters:
+        return {word: letter(n) for n, word in enumerate(words)}, 1
+    half = most_letters // 2
+    return {word: letter(n // half) + letter(half + n % half) for n, word in enumerate(words)}, 2
+
+
+def _find(occurrences: list[tuple], contents: list[bytes], most_letters: int = MOST_LETTERS) -> Iterator[tuple]:
     """Windows of ``contents`` that occur at an earlier of ``occurrences`` too, as (occurrence, offset).
 
     Contents are distinct and in the order of their occurrences.
     """
-    letters: dict[bytes, str] = {}
-    spelled = []
-    for content in contents:
-        words = content.split(b" ")
-        for word in words:
-            if word not in letters:
-                n = len(letters) + 1
-                letters[word] = chr(n if n < 0xD800 else n + 0x800)
-        spelled.append("".join(map(letters.__getitem__, words)))
+    split = [content.split(b" ") for content in contents]
+    letters, width = _spelling([*{word: None for words in split for word in words}], most_letters)
+    spelled = ["".join(map(letters.__getitem__, words)) for words in split]
+    del split, letters
+    size = WINDOW * width
     first: dict[str, tuple] = {}
     again = set()
     for text, (*document, start, _) in zip(spelled, occurrences, strict=True):
-        for i in range(len(text) - WINDOW + 1):
+        for i in range(len(text) // width - WINDOW + 1):
+            window = text[i * width:i * width + size]
             place = (*document, start + i)
-            held = first.setdefault(text[i:i + WINDOW], place)
+            held = first.setdefault(window, place)
             if held != place:
-                again.add(text[i:i + WINDOW])
+                again.add(window)
                 if place < held:
-                    first[text[i:i + WINDOW]] = place
+                    first[window] = place
     if not again:
         return
     automaton = ahocorasick.Automaton()
@@ -141,8 +155,9 @@ def _find(occurrences: list[tuple], contents: list[bytes]) -> Iterator[tuple]:
     for text, occurrence in zip(spelled, occurrences, strict=True):
         *document, start, _ = occurrence
         for end, place in automaton.iter(text):
-            if place != (*document, start + end + 1 - WINDOW):
-                yield occurrence, end + 1 - WINDOW
+            offset = (end + 1) // width - WINDOW
+            if place != (*document, start + offset):
+                yield occurrence, offset
 
 
 def _covered(docs: DataFrame) -> DataFrame:

@@ -59,3 +59,12 @@ def test_rows_without_id_come_last(spark, monkeypatch, frequent):
         got = [(r.doc_id, r.n_removed, r.kept) for r in repeats.without_repeats(docs).collect()]
         assert sorted(got, key=repr) == sorted([(None, 30, "end"), (5, 0, "start " + text), (None, 30, "other"),
                                                 (None, 0, ""), (9, 30, "")], key=repr)
+
+
+@pytest.mark.parametrize("most_letters", [repeats.MOST_LETTERS, 64])
+def test_more_different_words_than_letters(most_letters):
+    n = 60_000 if most_letters == repeats.MOST_LETTERS else 60
+    passage = [f"p{i}" for i in range(25)]
+    texts = [" ".join([f"{i}.{k}" for k in range(25)] + passage * (i in (3, n - 1))) for i in range(n)]
+    found = repeats._find([((False, i), 0, 0, 0) for i in range(n)], [t.encode() for t in texts], most_letters)
+    assert [(place[0][1], offset) for place, offset in found] == [(n - 1, 25 + i) for i in range(6)]

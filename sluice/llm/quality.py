@@ -32,6 +32,8 @@ STEADY_WORDS = 300
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 REMEMBERED = 300_000
+#: Bands of more languages than this are joined by a shuffle, in which adaptive execution splits large languages.
+MOST_BROADCAST = 10_000
 COUNTS = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
           "n_repeat_words": pa.int64()}
 FERTILITY = {"chars_per_token": pa.float64(), "byte_share": pa.float64(), "token_entropy": pa.float64()}
@@ -171,6 +173,9 @@ def judged(measures: DataFrame, language: str, reach: float = REACH) -> DataFram
                      .select("band_of", mark, "one.*"))
     quartiles = (different.groupBy("band_of")
                  .agg(*[F.percentile_approx(c, [0.25, 0.75], 10_000).alias(f"{c}_quartiles") for c in FERTILITY]))
+    quartiles = stored(quartiles, "quality_bands")
+    if quartiles.count() <= MOST_BROADCAST:  # documents stay where they are, however many share a language
+        quartiles = F.broadcast(quartiles)
     rows = rows.join(quartiles, own == F.col("band_of"), "left")
     outside = F.lit(False)
     noise = F.sqrt(F.greatest(F.lit(1.0), STEADY_WORDS / F.greatest("n_words", F.lit(1))))

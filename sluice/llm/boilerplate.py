@@ -56,17 +56,20 @@ def without_boilerplate(docs: DataFrame, site: str = "source", fewest_sites: int
 
     Rows stay even if no line is left; null texts stay null. Rows without a site don't count towards a line's sites.
     """
-    rows = docs.select(F.col("doc_id").alias("doc"), F.col(site).cast("string").alias("site"), "text")
-    lines = (rows.select("doc", "site", F.explode(F.split("text", "\n", -1)).alias("line")).where(_counts(F.col("line")))
+    names = [c for c in docs.columns if c != "lines_removed"]
+    own = {c: f"column_{i}" for i, c in enumerate(names)}  # no clash with the columns made here
+    rows = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in own.items()])
+    text = F.col(own["text"])
+    lines = (rows.select(F.col(own["doc_id"]).alias("doc"), F.col(own[site]).cast("string").alias("site"),
+                         F.explode(F.split(text, "\n", -1)).alias("line")).where(_counts(F.col("line")))
              .select("doc", "site", line_key(F.col("line")).alias("key")))
     lines = stored(lines, "line_keys")
     gone = (lines.join(shared_lines(lines.where("site is not null"), fewest_sites), "key")
             .groupBy("doc").agg(F.collect_set("key").alias("lines_gone")))
     left = F.when(F.col("lines_gone").isNotNull(),
-                  F.filter(F.split("text", "\n", -1), lambda line: ~F.array_contains("lines_gone", line_key(line))))
-    removed = F.size(F.split("text", "\n", -1)) - F.size("lines_left")
-    names = [c for c in docs.columns if c != "lines_removed"]
-    return (docs.select(*names).join(gone, F.col("doc_id").eqNullSafe(F.col("doc")), "left").withColumn("lines_left", left)
+                  F.filter(F.split(text, "\n", -1), lambda line: ~F.array_contains("lines_gone", line_key(line))))
+    removed = F.size(F.split(text, "\n", -1)) - F.size("lines_left")
+    return (rows.join(gone, F.col(own["doc_id"]).eqNullSafe(F.col("doc")), "left").withColumn("lines_left", left)
             .withColumn("lines_removed", F.when(F.col("lines_left").isNotNull(), removed).otherwise(0).cast("long"))
-            .withColumn("text", F.when(F.col("lines_removed") > 0, F.array_join("lines_left", "\n")).otherwise(F.col("text")))
-            .select(*names, "lines_removed"))
+            .withColumn(own["text"], F.when(F.col("lines_removed") > 0, F.array_join("lines_left", "\n")).otherwise(text))
+            .select(*own.values(), "lines_removed").toDF(*names, "lines_removed"))

@@ -85,3 +85,18 @@ def test_boilerplate_lines(spark):
     assert shared and len(shared) < 40
     assert sorted(got, key=repr) == sorted(wanted, key=repr)
     assert boilerplate.without_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_boilerplate_in_tables_with_any_column_names(spark):
+    line = "all rights of this page reserved"
+    rows = [(i, f"s{i}", f"own text {i}\n{line}", "x", [i], 1.5) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, doc string, lines_gone array<long>, `a.b` double")
+    got = boilerplate.without_boilerplate(docs)
+    assert got.columns == [*docs.columns, "lines_removed"]
+    assert sorted(map(tuple, got.collect())) == [(*r[:2], f"own text {r[0]}", *r[3:], 1) for r in rows]
+
+
+def test_documents_are_not_shuffled_by_language(spark):
+    docs = spark.createDataFrame([(1, "en", "a b c")], "doc_id long, lang string, text string")
+    plan = quality.keep_good(docs, MODEL)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan

@@ -31,6 +31,7 @@ LEAST_SCORE, LEAST_DOCUMENTS = 5.0, 4
 #: Toxic documents are spread over so many grades by how many of their words hold toxic features; others have grade 0.
 TOXIC_GRADES = 3
 STEPS, RATE, SHRINK = 500, 0.05, 1e-4
+PASSAGE_WORDS = 100
 REMEMBERED = 500_000
 #: Features are counted in portions of about so many, which bounds a task's memory.
 FEATURES_AT_ONCE = 1_000_000
@@ -40,10 +41,12 @@ BETWEEN_WORDS = re.compile("[\x85\u200b%s]+" % "".join(
     c for c in map(chr, range(0x80, sys.maxunicode + 1)) if unicodedata.category(c)[0] in "PZ"))
 
 
-def distinct_words(text: bytes) -> set[bytes]:
+def passages(text: bytes) -> list[set[bytes]]:
+    """The distinct words of each passage; an empty text has one passage without words."""
     if not text.isascii():
         text = BETWEEN_WORDS.sub(" ", text.decode(errors="replace")).encode()
-    return set(text.lower().translate(TO_LETTERS).split())
+    words = text.lower().translate(TO_LETTERS).split()
+    return [set(words[i:i + PASSAGE_WORDS]) for i in range(0, len(words) or 1, PASSAGE_WORDS)]
 
 
 def word_features(word: bytes, known: Container[str] | None = None) -> set[str]:
@@ -136,7 +139,7 @@ def fit(docs: DataFrame, labels: DataFrame, flag: str = "toxic") -> Severity:
 
         for batch in slices(batches, "text"):
             for text, flagged in zip(raw_texts(batch), batch.column("flag").to_pylist(), strict=True):
-                held[flagged > 0].update(set().union(*map(word_features, distinct_words(text))))
+                held[flagged > 0].update(set().union(*map(word_features, set().union(*passages(text)))))
                 n[flagged > 0] += 1
                 if len(held[0]) + len(held[1]) > FEATURES_AT_ONCE:
                     yield counted()
@@ -162,12 +165,12 @@ def fit(docs: DataFrame, labels: DataFrame, flag: str = "toxic") -> Severity:
         for batch in slices(batches, "text"):
             rows, words = [], []
             for text in raw_texts(batch):
-                own = distinct_words(text)
+                parts = passages(text)
                 if len(met) > REMEMBERED:
                     met.clear()
-                for word in own.difference(met):
+                for word in set().union(*parts).difference(met):
                     met[word] = [place[f] for f in word_features(word, place)]
-                held = [met[word] for word in own if met[word]]
+                held = max(([met[word] for word in own if met[word]] for own in parts), key=len)
                 rows.append(Counter(f for features in held for f in features))
                 words.append(len(held))
             yield pa.RecordBatch.from_arrays(
@@ -178,14 +181,14 @@ def fit(docs: DataFrame, labels: DataFrame, flag: str = "toxic") -> Severity:
     rows = map_batches(sample, look_up, "flag int, places array<int>, counts array<int>, words int").collect()
     documents = np.repeat(np.arange(len(rows)), [len(row.places) for row in rows])
     features = np.array([f for row in rows for f in row.places], np.int64)
-    values = np.minimum(np.array([k for row in rows for k in row.counts], float), 3)
+    values = np.array([k for row in rows for k in row.counts], float)
     grades = severity_grades(np.array([r.words for r in rows]), np.array([r.flag > 0 for r in rows]))
     weights, thresholds = fit_grades(documents, features, values, len(names), grades)
     return Severity(dict(zip(names, map(float, weights), strict=True)), tuple(map(float, thresholds)))
 
 
 def score(docs: DataFrame, model: Severity) -> DataFrame:
-    """For each row ``doc_id``, ``expected_severity`` (0 to the highest grade), ``severity``, the likeliest grade, and
+    """By its worst passage for each row ``doc_id``, ``expected_severity`` (0 to the highest grade), ``severity``, the likeliest grade, and
     ``toxic``, whether a grade above 0 is more likely than not. Null texts count as empty."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -194,12 +197,12 @@ def score(docs: DataFrame, model: Severity) -> DataFrame:
         for batch in slices(batches, "text"):
             scores = []
             for text in raw_texts(batch):
-                words = distinct_words(text)
+                parts = passages(text)
                 if len(met) > REMEMBERED:
                     met.clear()
-                for word in words.difference(met):
+                for word in set().union(*parts).difference(met):
                     met[word] = own.word(word)
-                scores.append(sum(map(met.__getitem__, words)))
+                scores.append(max(sum(map(met.__getitem__, words)) for words in parts))
             above = own.chances(np.array(scores))
             each = -np.diff(np.column_stack([np.ones(len(scores)), above, np.zeros(len(scores))]), axis=1)
             yield pa.RecordBatch.from_arrays(

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.batches import map_batches, raw_texts, slices
 from sluice.llm.ranking import numbered
+from sluice.llm.tables import stored
 
 BUCKETS = 10_000
 LONGEST = 3
@@ -170,7 +171,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, fewest_words:
     weighed = map_batches(rows, weigh, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, "
                                        "n_words long, n_features long, weight long, score long")
     enough = F.coalesce(F.col("n_words") >= fewest_words, F.lit(False))
-    ranked = numbered(weighed.withColumn("enough", enough),
+    ranked = numbered(stored(weighed.withColumn("enough", enough), "weighed"),  # ranges are taken from a first look at the rows
                       [F.desc("enough"), F.desc("score"), F.asc_nulls_last("doc_id")], "rank")
     drawn = percent * ranked.where("enough").count() // 100
     return ranked.select("doc_id", "n_features", "weight", "score", F.when(F.col("enough") & (F.col("rank") <= drawn), F.col("rank")).alias("rank"))

@@ -7,12 +7,12 @@ parsed once per row into a VARIANT; nothing here runs Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import local_midnight_text
 from sluice.functions.json_body import (as_array, as_object, body_record_count, failure_message,
-                                        fill_null_member, has_null_member, integer_member, json_value,
+                                        fill_null_member, has_null_member, integer_member, json_value, member,
                                         response_error, scalar_text_member, set_member, string_member,
                                         to_variant, truncate_message)
 from sluice.functions.naming import table_name
@@ -129,12 +129,17 @@ def refetch_failed_requests(responses: DataFrame) -> DataFrame:
             .select(*REQUEST_KEY, "attempts", F.col("http_status").alias("last_status")))
 
 
+def newest_members(responses: DataFrame, keys: list[str], **members: Column) -> DataFrame:
+    """The given members of the latest successful response per key; bodies are reduced to them before the shuffle."""
+    narrow = successful_objects(responses).select(*keys, "fetched_at", "response_id", *[c.alias(name) for name, c in members.items()])
+    return latest_attempts(narrow, keys)
+
+
 def flatten_item_equipment(responses: DataFrame) -> DataFrame:
     """One row per listed item of the latest successful equipment response per character and day."""
-    objects = successful_objects(responses.where(F.col("dataset") == "character/item-equipment"))
-    latest = latest_attempts(objects.drop("_value"), ["run_id", "ocid", "request_date"])
-    items = latest.select("run_id", "ocid", "request_date",
-                          F.posexplode(as_array(F.element_at("_object", F.lit("items")))).alias("position", "_item"))
+    latest = newest_members(responses.where(F.col("dataset") == "character/item-equipment"), ["run_id", "ocid", "request_date"],
+                            _items=member(F.col("_object"), "items"))
+    items = latest.select("run_id", "ocid", "request_date", F.posexplode(as_array(F.col("_items"))).alias("position", "_item"))
     item = as_object(F.col("_item"))
     return items.select("run_id", "ocid", "request_date", F.col("position").cast("int").alias("position"),
                         string_member(item, "item_slot").alias("item_slot"),
@@ -145,13 +150,11 @@ def flatten_item_equipment(responses: DataFrame) -> DataFrame:
 
 def flatten_skill_records(responses: DataFrame) -> DataFrame:
     """One row per skill of the latest successful skill response per character, day and grade."""
-    objects = successful_objects(responses.where(F.col("dataset") == "character/skill"))
-    latest = latest_attempts(objects.drop("_value"), ["run_id", "ocid", "request_date", "skill_grade"])
-    skills = latest.select("run_id", "ocid", "request_date", "skill_grade",
-                           F.posexplode(as_array(F.element_at("_object", F.lit("skills")))).alias("position", "_skill"))
+    keys = ["run_id", "ocid", "request_date", "skill_grade"]
+    latest = newest_members(responses.where(F.col("dataset") == "character/skill"), keys, _skills=member(F.col("_object"), "skills"))
+    skills = latest.select(*keys, F.posexplode(as_array(F.col("_skills"))).alias("position", "_skill"))
     skill = as_object(F.col("_skill"))
-    return skills.select("run_id", "ocid", "request_date", "skill_grade",
-                         F.col("position").cast("int").alias("position"),
+    return skills.select(*keys, F.col("position").cast("int").alias("position"),
                          string_member(skill, "skill_name").alias("skill_name"),
                          integer_member(skill, "skill_level").alias("skill_level"),
                          scalar_text_member(skill, "skill_effect").alias("skill_effect"))
@@ -159,16 +162,11 @@ def flatten_skill_records(responses: DataFrame) -> DataFrame:
 
 def flatten_character_basic(responses: DataFrame) -> DataFrame:
     """Typed rows of the latest successful ``character/basic`` response per character and request day."""
-    objects = successful_objects(responses.where(F.col("dataset") == "character/basic"))
-    latest = latest_attempts(objects.drop("_value"), ["run_id", "ocid", "request_date"])
-    body = F.col("_object")
-    return latest.select("run_id", "ocid", "request_date",
-                         string_member(body, "character_name").alias("character_name"),
-                         string_member(body, "world_name").alias("world_name"),
-                         string_member(body, "character_class").alias("character_class"),
-                         integer_member(body, "character_level").alias("character_level"),
-                         integer_member(body, "character_exp").alias("character_exp"),
-                         string_member(body, "guild_name").alias("guild_name"))
+    texts = {name: string_member(F.col("_object"), name) for name in ("character_name", "world_name", "character_class", "guild_name")}
+    numbers = {name: integer_member(F.col("_object"), name) for name in ("character_level", "character_exp")}
+    latest = newest_members(responses.where(F.col("dataset") == "character/basic"), ["run_id", "ocid", "request_date"], **texts, **numbers)
+    return latest.select("run_id", "ocid", "request_date", "character_name", "world_name", "character_class", "character_level",
+                         "character_exp", "guild_name")
 
 
 def character_profile(responses: DataFrame) -> DataFrame:

@@ -58,12 +58,22 @@ def test_a_batch_reads_only_its_own_runs(spark, tmp_path):
     from sluice.streaming import consumer, jobs
 
     outcomes = jobs.recorded_outcomes(spark, SF, str(tmp_path))
-    run = outcomes.select("run_id").first()[0]
-    requests = (outcomes.where(outcomes.run_id == run)
-                .selectExpr("run_id", "ocid AS entity_id", "request_date", "dataset", "skill_grade"))
-    fetched = consumer.recorded_fetcher(outcomes)(requests)
-    assert fetched.count() == requests.count() > 0
-    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # shows all pushed filters
-    text = plan_text(consumer.recorded_fetcher(outcomes)(requests))
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert f"EqualTo(run_id,{run})" in text  # the range from the first to the last run, here one
+    ordered = [r.run_id for r in outcomes.select("run_id").distinct().orderBy("run_id").collect()]
+    runs = [ordered[0], ordered[len(ordered) // 2], ordered[-1]]  # far apart
+    requests = (outcomes.where(outcomes.run_id.isin(runs))
+                .selectExpr("run_id", "ocid AS entity_id", "request_date", "dataset", "skill_grade").checkpoint())
+    parts = {f"run_part={r.run_part}" for r in outcomes.where(outcomes.run_id.isin(runs)).select("run_part").distinct().collect()}
+    others = [f for f in (tmp_path / "recorded_outcomes").glob("*/*.parquet") if f.parent.name not in parts]
+    for file in others:
+        file.write_bytes(b"reading this file fails")
+    assert others and consumer.recorded_fetcher(outcomes)(requests).count() == requests.count() > 0
+
+
+def test_shuffles_of_flattened_responses_hold_no_bodies(spark):
+    from sluice.plans import response_jobs
+
+    for job in (response_jobs.flatten_item_equipment, response_jobs.flatten_skill_records, response_jobs.flatten_character_basic):
+        text = plan_text(job(spark, SF))
+        below = text[text.index("Exchange hashpartitioning"):]
+        shuffled = below.splitlines()[1]  # the partial aggregate that is sent
+        assert "body" not in shuffled and "_object" not in shuffled

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.dates import local_date, path_date
 from sluice.operators import flatten
-from sluice.operators.ledger import LEDGER_COLUMNS, ledger_claim, newest_load_per_path
+from sluice.operators.ledger import LEDGER_COLUMNS, newest_load_per_path
 from sluice.operators.merge import latest_per_key
 from sluice.plans.ledger_jobs import caller_ids
 from sluice.session import run_folder
@@ -187,6 +187,14 @@ def staging_rerun_shrink(spark: SparkSession, tables_dir: str, folder: str | Non
     A file landed anew has the rows of its new documents only, none if it has no documents left; all others stay.
     """
     folder = folder or run_folder(spark, "staging_rerun_shrink")
+    stage_rosters_twice(spark, tables_dir, folder)
+    return staging.read_staging(spark, folder, "character_list").select(
+        "source_path", "snapshot_date", "account_id", "ocid", "character_name", "world_name", "character_class",
+        "character_level")
+
+
+def stage_rosters_twice(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Stage every roster file, then those landed anew with their new documents."""
     relanded = (read_table(spark, tables_dir, "relanded_rosters")
                 .select("source_path", F.explode_outer("documents").alias("_document"))
                 .select("source_path", "_document.*"))
@@ -194,9 +202,6 @@ def staging_rerun_shrink(spark: SparkSession, tables_dir: str, folder: str | Non
         rows = flatten.flatten_listed(docs, ["source_path", "account_id"], flatten.ROSTER_ARRAY)
         staging.write_staging(rows.withColumn("snapshot_date", path_date(F.col("source_path"))), folder,
                               "character_list")
-    return staging.read_staging(spark, folder, "character_list").select(
-        "source_path", "snapshot_date", "account_id", "ocid", "character_name", "world_name", "character_class",
-        "character_level")
 
 
 def json_scan_documents(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -228,17 +233,25 @@ def merge_roster(target: DataFrame, staged: DataFrame) -> DataFrame:
                          "account_id", "snapshot_date")
 
 
+def claimed_loads(store: LedgerStore, claimant: str, stamp: Column, datasets: list[str]) -> DataFrame:
+    """Claim all staged loads, and those in work for nobody by name; the loads of ``datasets`` that ``claimant`` then has.
+
+    These include what an earlier run under the same name claimed but didn't finish. Promotions that run at the same time
+    need different names.
+    """
+    unnamed = (F.col("status") == "PROCESSING") & F.col("claimed_by").isNull()
+    store.claim(claimant, stamp, (F.col("status") == "STAGING") | unnamed)
+    own = (F.col("status") == "PROCESSING") & (F.col("claimed_by") == claimant)
+    return store.state().where(own & F.col("data_name").isin(datasets)).select(*LEDGER_COLUMNS)
+
+
 def promote_roster(spark: SparkSession, tables_dir: str, now: str | None = None,
-                   folder: str | None = None) -> DataFrame:
+                   folder: str | None = None, claimant: str = "promotion") -> DataFrame:
     """Claim staged loads, merge their characters into the roster, write it anew, mark the loads DONE."""
     stamp = run_time(spark, now)
     folder = folder or run_folder(spark, "promote_roster")
     store = LedgerStore(spark, folder, base=read_table(spark, tables_dir, "load_ledger"))
-    before = kept(store.current(), folder, "ledger_before")
-    claimed = ledger_claim(before, stamp).where(F.col("claimed")).select(*LEDGER_COLUMNS)
-    store.append(claimed)
-    promoted = kept(store.current().where(
-        (F.col("data_name") == "character/list") & (F.col("status") == "PROCESSING")), folder, "promoted_loads")
+    promoted = kept(claimed_loads(store, claimant, stamp, ["character/list"]), folder, "promoted_loads")
     paths = manifest(promoted, "character/list")
     docs = TableDocuments(read_table(spark, tables_dir, "roster_docs")).read(paths)
     staged = (flatten.flatten_character_list(docs).where(F.col("ocid").isNotNull())

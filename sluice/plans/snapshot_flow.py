@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import local_date
-from sluice.operators.ledger import LEDGER_COLUMNS, ledger_claim
 from sluice.operators.merge import latest_per_key
 from sluice.plans import load_jobs
 from sluice.plans.snapshot_jobs import collect_snapshots
@@ -54,17 +53,15 @@ def merge_roster(target: DataFrame, staged: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["ocid"], ["snapshot_date", "staged", "updated_at", *ROSTER_ORDER]).drop("staged")
 
 
-def promote_staged(store: LedgerStore, folder: str, roster: DataFrame, stamp: Column) -> DataFrame:
+def promote_staged(store: LedgerStore, folder: str, roster: DataFrame, stamp: Column,
+                   claimant: str = "promotion") -> DataFrame:
     """Merge the files of all staged loads into the character and achievement tables; returns the character table.
 
-    ``roster`` seeds the character table on the first run. Loads that an earlier run claimed but didn't finish are taken
-    up again.
+    ``roster`` seeds the character table on the first run. Loads that an earlier run of the same
+    ``claimant`` claimed but didn't finish are taken up again.
     """
     spark = store.spark
-    before = load_jobs.kept(store.current(), folder, "ledger_before")
-    store.append(ledger_claim(before, stamp).where("claimed").select(*LEDGER_COLUMNS))
-    claimed = load_jobs.kept(store.current().where((F.col("status") == "PROCESSING") & F.col("data_name").isin(list(DOCUMENTS))),
-                             folder, "claimed_loads")
+    claimed = load_jobs.kept(load_jobs.claimed_loads(store, claimant, stamp, list(DOCUMENTS)), folder, "claimed_loads")
 
     def staged(dataset: str) -> DataFrame:
         paths = claimed.where(F.col("data_name") == dataset).select("source_path").distinct()

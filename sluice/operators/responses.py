@@ -7,7 +7,7 @@ parsed once per row into a VARIANT; nothing here runs Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import local_midnight_text
@@ -188,6 +188,33 @@ def character_profile(responses: DataFrame) -> DataFrame:
     return typed.groupBy("ocid").agg(*newest, F.max("request_date").alias("as_of"))
 
 
+def class_equipment_usage(responses: DataFrame) -> DataFrame:
+    """How many characters of each class wear an item, by slot, and their share of the class's characters.
+
+    Each character counts with its newest successful equipment response, and with the class in its newest basic one (null
+    if there is none, or none as text). An item listed twice counts once; one without a textual name doesn't count.
+    """
+    basic, equipment = "character/basic", "character/item-equipment"
+
+    def item(value: Column) -> Column:
+        return F.struct(*[string_member(as_object(value), name).alias(name) for name in ("item_slot", "item_name")])
+
+    anyone = F.struct(*[F.lit(None).cast("string").alias(name) for name in ("item_slot", "item_name")])  # stands for the character
+    items = F.filter(F.transform(as_array(member(F.col("_object"), "items")), item), lambda i: i["item_name"].isNotNull())
+    worn = F.when(items.isNull(), F.array(anyone)).otherwise(F.array_append(F.array_distinct(items), anyone))
+    narrow = successful_objects(responses.where(F.col("dataset").isin(basic, equipment))).select(
+        "ocid", "dataset", F.struct("request_date", "fetched_at", "response_id").alias("at"),
+        string_member(F.col("_object"), "character_class").alias("character_class"),
+        F.when(F.col("dataset") == equipment, worn).alias("worn"))
+    newest = narrow.groupBy("ocid").agg(*[F.max_by(name, F.when(F.col("dataset") == dataset, F.col("at"))).alias(name)
+                                          for name, dataset in (("character_class", basic), ("worn", equipment))])
+    counts = (newest.select("character_class", F.explode("worn").alias("item")).groupBy("character_class", "item.item_slot", "item.item_name")
+              .agg(F.count(F.lit(1)).alias("wearers")))
+    of_class = F.max(F.when(F.col("item_name").isNull(), F.col("wearers"))).over(Window.partitionBy("character_class"))
+    return (counts.withColumn("characters", of_class).where(F.col("item_name").isNotNull())
+            .withColumn("share", F.col("wearers") / F.col("characters")))
+
+
 def response_ocid_mismatches(responses: DataFrame) -> DataFrame:
     """Successful object bodies whose own ``ocid`` member differs from the requested id.
 

@@ -16,11 +16,13 @@ from sluice.functions.messages import message_key, message_value
 from sluice.functions.naming import table_name
 from sluice.operators import planning
 from sluice.operators.coverage import missing_responses
+from sluice.operators.record_changes import record_changes
 from sluice.operators.responses import enriched_record, latest_attempts, with_parsed, without_bodies
 from sluice.session import run_folder
 from sluice.sources import topic
 from sluice.sources.catalogue import Catalogue, load_catalogue
-from sluice.sources.record_history import RecordHistory
+from sluice.sources.record_history import RecordHistory, newest_objects
+from sluice.sources.record_tables import write_record_tables
 from sluice.sources.tables import read_table
 
 OUTCOME_COLUMNS = ["table_name", "run_id", "entity_id", "request_date", "skill_grade", "ok", "http_status", "record"]
@@ -191,6 +193,17 @@ def merge_backfill_history(spark: SparkSession, tables_dir: str, folder: str | N
                                  "record_date", "record")
 
 
+def response_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member of a character's data that differs from its previous recorded day."""
+    return record_changes(newest_objects(read_table(spark, tables_dir, "character_responses")))
+
+
+def backfill_tables(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the newest records of all datasets as relational tables, one per dataset and one per list inside it."""
+    return write_record_tables(newest_objects(read_table(spark, tables_dir, "character_responses")),
+                               f"{folder or run_folder(spark, 'backfill_tables')}/backfill")
+
+
 PLAN_MISSING_BACKFILL_SQL = """
 WITH listed AS (
   SELECT e.ocid, CAST(try_strptime(nullif(regexp_extract(source_path, '([0-9]{8})_data\\.json$', 1), ''), '%Y%m%d') AS DATE) AS day

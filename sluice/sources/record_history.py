@@ -27,15 +27,19 @@ ROW_SCHEMA = ("ocid string, request_date date, skill_grade string, response_id b
               "record_date string, record string, folder string, table_name string, month string")
 
 
-def successful_records(responses: DataFrame) -> DataFrame:
-    """The newest success per key, as a record with the requested id and, where it is null, the day of the fetch as date."""
+def newest_objects(responses: DataFrame) -> DataFrame:
+    """The newest success per key as members (``_object``): the requested id set, a null date filled with the day of the fetch."""
     objects = successful_objects(responses.select("dataset", "ocid", "request_date", "skill_grade", "response_id", "run_id",
                                                   "fetched_at", "http_status", "body"))
     named = objects.withColumn("table_name", table_name(F.col("dataset"))).drop("dataset", "http_status", "body", "_value")
     newest = latest_per_key(named, KEY, ORDER)
-    record = fill_null_member(set_member(F.col("_object"), "ocid", to_variant(F.col("ocid"))), "date",
-                              to_variant(local_midnight_text(F.col("fetched_at"))))
-    return newest.withColumn("_object", record).select(
+    return newest.withColumn("_object", fill_null_member(set_member(F.col("_object"), "ocid", to_variant(F.col("ocid"))), "date",
+                                                         to_variant(local_midnight_text(F.col("fetched_at")))))
+
+
+def successful_records(responses: DataFrame) -> DataFrame:
+    """The newest success per key, as a record held as JSON text."""
+    return newest_objects(responses).select(
         *KEY, "response_id", "run_id", "fetched_at", string_member(F.col("_object"), "date").alias("record_date"),
         F.to_json("_object").alias("record"), F.date_format("request_date", "yyyy-MM").alias("month"))
 

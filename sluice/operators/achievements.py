@@ -19,14 +19,16 @@ def achievements_per_day(docs: DataFrame) -> DataFrame:
 
 
 def achievement_unlocks(per_day: DataFrame) -> DataFrame:
-    """Names in an account's set for a day that were absent from its previous day's set."""
-    days = (per_day.select("account_id", "snapshot_date").distinct()
-            .withColumn("prev_date", F.lag("snapshot_date").over(
-                Window.partitionBy("account_id").orderBy("snapshot_date")))
-            .where(F.col("prev_date").isNotNull()))
-    current = per_day.join(days, ["account_id", "snapshot_date"])
-    previous = per_day.select("account_id", F.col("snapshot_date").alias("prev_date"), "achievement_name")
-    return (current.join(previous, ["account_id", "prev_date", "achievement_name"], "left_anti")
+    """Names in an account's set for a day that were absent from its previous day's set.
+
+    An account's days are numbered, so that a name is new where it wasn't seen on the day numbered one less. That takes
+    one shuffle by account, and no day or name is sent anywhere as a whole.
+    """
+    account_days = Window.partitionBy("account_id").orderBy("snapshot_date")
+    numbered = per_day.where(F.col("snapshot_date").isNotNull()).withColumn("_day", F.dense_rank().over(account_days))
+    seen = F.lag("_day").over(Window.partitionBy("account_id", "achievement_name").orderBy("snapshot_date"))
+    return (numbered.withColumn("_seen", seen)
+            .where((F.col("_day") > 1) & (F.col("_seen").isNull() | (F.col("_seen") < F.col("_day") - 1)))
             .select("account_id", "snapshot_date", "achievement_name", "points"))
 
 

@@ -109,10 +109,14 @@ def request_publish(spark: SparkSession, tables_dir: str, kafka: dict | None = N
 
 
 def planned_requests(plan: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Distinct requests of a plan, with one request per grade for datasets that take grades."""
+    """Distinct requests of a plan, with one request per grade for datasets that take grades.
+
+    A few triggers stand for any number of requests. Spark judges them by the size of the triggers and would broadcast them,
+    so joins are told to sort and merge.
+    """
     requests = (plan.where(F.col("error").isNull())
                 .select("run_id", "entity_id", "request_date", "dataset").distinct())
-    return planning.skill_grade_fanout(requests, catalogue)
+    return planning.skill_grade_fanout(requests, catalogue).hint("merge")
 
 
 def latest_outcomes(responses: DataFrame) -> DataFrame:

@@ -26,3 +26,13 @@ def test_unlocks_are_found_without_a_join(spark):
     got = achievement_unlocks(spark.createDataFrame(rows, "account_id string, snapshot_date date, achievement_name string, points bigint"))
     assert "Join" not in plan_of(got)
     assert sorted(map(tuple, got.collect())) == [("a", day[1], "y", 2), ("a", day[2], "x", 3)]
+
+
+def test_planned_requests_are_not_broadcast(spark):
+    row = ("r", "o", dt.date(2024, 1, 1), "character/basic", None)
+    plan = spark.createDataFrame([row], "run_id string, entity_id string, request_date date, dataset string, error string")
+    outcomes = spark.createDataFrame([(*row, 200)] * 3, "run_id string, ocid string, request_date date, dataset string, "
+                                                        "skill_grade string, http_status int")
+    got = match_outcomes(planned_requests(plan, Catalogue((), {}, {}, {})), outcomes, ["http_status"])
+    assert "SortMergeJoin" in plan_of(got) and "BroadcastHashJoin" not in plan_of(got)
+    assert got.count() == 3

@@ -36,3 +36,21 @@ def test_planned_requests_are_not_broadcast(spark):
     got = match_outcomes(planned_requests(plan, Catalogue((), {}, {}, {})), outcomes, ["http_status"])
     assert "SortMergeJoin" in plan_of(got) and "BroadcastHashJoin" not in plan_of(got)
     assert got.count() == 3
+
+
+def test_streams_keep_state_in_one_partition_per_core(spark):
+    folder = tempfile.mkdtemp()
+    value = message_value(F.lit("r"), F.col("id").cast("string"), F.lit(dt.date(2024, 1, 1)), F.lit("character/basic"))
+    messages = spark.range(20).select(F.lit("t").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+                                      F.lit(b"k").alias("msg_key"), value.cast("binary").alias("msg_value"),
+                                      F.lit(dt.datetime(2024, 1, 1)).alias("msg_timestamp"))
+    topic.spool_archive(messages.coalesce(1), f"{folder}/topic", 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        counts = consumer.running_request_counts(spark, f"{folder}/topic", f"{folder}/counts", f"{folder}/checkpoint").collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r.requests for r in counts] == [20]
+    assert len([n for n in os.listdir(f"{folder}/checkpoint/state/0") if n.isdigit()]) == spark.sparkContext.defaultParallelism

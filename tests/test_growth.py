@@ -54,3 +54,14 @@ def test_streams_keep_state_in_one_partition_per_core(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert [r.requests for r in counts] == [20]
     assert len([n for n in os.listdir(f"{folder}/checkpoint/state/0") if n.isdigit()]) == spark.sparkContext.defaultParallelism
+
+
+def test_runs_are_looked_up_in_pages_of_their_own(spark):
+    requests = spark.range(25).select(F.concat(F.lit("run"), F.col("id")).alias("run_id"))
+    outcomes = requests.unionByName(spark.sql("SELECT 'other' AS run_id")).withColumn("run_part", consumer.run_part())
+    folder = tempfile.mkdtemp()
+    outcomes.write.mode("overwrite").partitionBy("run_part").parquet(folder)
+    got = consumer.outcomes_of_runs(requests, spark.read.parquet(folder))
+    assert got.count() == 25
+    pushed = next(line for line in plan_of(got).splitlines() if "PushedFilters" in line)
+    assert "Or(" in pushed.split("PushedFilters")[1]

@@ -161,7 +161,7 @@ def landing_write(spark: SparkSession, tables_dir: str, folder: str | None = Non
     contents = spark.read.parquet(f"{folder}/contents")
     for _ in range(2):
         landing.write_files(contents, root).write.mode("overwrite").parquet(f"{folder}/landed_files")
-    return landing.read_json_array_sizes(spark, root)
+    return landing.array_sizes(spark.read.parquet(f"{folder}/landed_files"), root)
 
 
 def collection_coverage_gaps(spark: SparkSession, tables_dir: str, last_day: str = "2024-04-30") -> DataFrame:

@@ -91,7 +91,7 @@ def write_json_arrays(records: DataFrame, root: str, partitions: int | None = No
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write ``files`` (source_path, content), one row a file, in the tasks that hold the rows.
+    """Write ``files`` (source_path, content), one row a file.
 
     Returns source_path of every file written; the write runs when that result is evaluated.
     """
@@ -99,18 +99,26 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 
     def write_partition(batches):
         fs, base = _filesystem(root)
+        made = set()
         for batch in batches:
             for path, content in zip(batch.column("source_path").to_pylist(), batch.column("content").to_pylist()):
                 target = f"{base}/{path}"
                 parent = os.path.dirname(target)
-                fs.create_dir(parent, recursive=True)
+                if parent not in made:
+                    fs.create_dir(parent, recursive=True)
+                    made.add(parent)
                 tmp = f"{parent}/.{os.path.basename(target)}.{uuid.uuid4().hex}.tmp"
                 with fs.open_output_stream(tmp) as stream:
                     stream.write(content.encode("utf-8"))
                 fs.move(tmp, target)
             yield pa.RecordBatch.from_arrays([batch.column("source_path")], names=["source_path"])
 
-    return files.select("source_path", "content").mapInArrow(write_partition, "source_path string")
+    return _by_path(files.select("source_path", "content")).mapInArrow(write_partition, "source_path string")
+
+
+def _by_path(rows: DataFrame) -> DataFrame:
+    """Rows spread over a given number of tasks: files cost time by their number, and Spark would go by the rows' bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_path")
 
 
 def read_files(paths: DataFrame, root: str) -> DataFrame:
@@ -119,8 +127,7 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
     The paths stay in a table: each task opens the files of its own rows, so nothing is listed and the driver sees no
     path. A file is one tenant's snapshot of one day and is held as a whole. Bytes that aren't UTF-8 are replaced.
     """
-    spark = paths.sparkSession
-    ship_package(spark)
+    ship_package(paths.sparkSession)
 
     def read_partition(batches):
         fs, base = _filesystem(root)
@@ -140,9 +147,13 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
                     names, texts, held = [], [], 0
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(texts, pa.string())], names=["source_path", "content"])
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # given outright, as paths are short and files aren't
-    return paths.select("source_path").distinct().repartition(tasks, "source_path").mapInArrow(
-        read_partition, "source_path string, content string")
+    return _by_path(paths.select("source_path").distinct()).mapInArrow(read_partition, "source_path string, content string")
+
+
+def array_sizes(paths: DataFrame, root: str) -> DataFrame:
+    """(source_path, records): the array size of the landed file of every path that has one."""
+    return read_files(paths, root).where("content is not null").select(
+        "source_path", F.json_array_length("content").cast("bigint").alias("records"))
 
 
 def _relative_path(root: str):

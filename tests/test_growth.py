@@ -65,3 +65,16 @@ def test_runs_are_looked_up_in_pages_of_their_own(spark):
     assert got.count() == 25
     pushed = next(line for line in plan_of(got).splitlines() if "PushedFilters" in line)
     assert "Or(" in pushed.split("PushedFilters")[1]
+
+
+def test_files_are_written_by_many_tasks_and_read_without_a_listing(spark):
+    root = tempfile.mkdtemp()
+    files = spark.range(40).select(F.concat(F.lit("t/"), F.col("id"), F.lit("_data.json")).alias("source_path"),
+                                   F.lit('[{"account_id":"a","character_list":[]},{"account_id":"b"}]').alias("content")).coalesce(1)
+    written = landing.write_files(files, root)
+    assert written.rdd.getNumPartitions() > 1
+    paths = written.localCheckpoint()
+    sizes = landing.array_sizes(paths.unionByName(spark.sql("SELECT 'missing' AS source_path")), root)
+    documents = LandedFiles(spark, root, ROSTER_DOC_SCHEMA).read(paths)
+    assert {r.records for r in sizes.collect()} == {2} and sizes.count() == 40 and documents.count() == 80
+    assert "FileScan" not in plan_of(sizes) + plan_of(documents)

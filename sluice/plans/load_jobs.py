@@ -20,7 +20,7 @@ from sluice.operators.merge import latest_per_key
 from sluice.plans.ledger_jobs import caller_ids
 from sluice.session import run_folder
 from sluice.sources import landing, staging
-from sluice.sources.documents import ROSTER_DOC_SCHEMA, TableDocuments
+from sluice.sources.documents import ROSTER_DOC_SCHEMA, LandedFiles, TableDocuments
 from sluice.sources.landing import CORRUPT
 from sluice.sources.ledger_store import LedgerStore
 from sluice.sources.tables import read_table
@@ -212,7 +212,7 @@ def json_scan_documents(spark: SparkSession, tables_dir: str, folder: str | None
     records = docs.select("source_path", F.lit(0).alias("record_no"),
                           F.to_json(F.struct("account_id", "character_list")).alias("record"))
     landing.write_json_arrays(records, root).write.mode("overwrite").parquet(f"{folder}/landed_files")
-    read = landing.read_json_documents(spark, root, ROSTER_DOC_SCHEMA)
+    read = LandedFiles(spark, root, ROSTER_DOC_SCHEMA).read(spark.read.parquet(f"{folder}/landed_files"))
     return read.select("source_path", "account_id",
                        flatten.array_size(flatten.ROSTER_ARRAY).cast("int").alias("n_characters"))
 

@@ -17,7 +17,7 @@ from sluice.functions.dates import local_midnight_text
 from sluice.functions.json_body import fill_null_member, set_member, string_member, to_variant
 from sluice.functions.naming import table_name
 from sluice.operators.merge import latest_per_key
-from sluice.operators.responses import successful_objects
+from sluice.operators.responses import successful_objects, with_parsed
 
 KEY = ["table_name", "ocid", "request_date", "skill_grade"]
 ORDER = ["fetched_at", "response_id"]
@@ -28,11 +28,14 @@ ROW_SCHEMA = ("ocid string, request_date date, skill_grade string, response_id b
 
 
 def newest_objects(responses: DataFrame) -> DataFrame:
-    """The newest success per key as members (``_object``): the requested id set, a null date filled with the day of the fetch."""
+    """The newest success per key as members (``_object``): the requested id set, a null date filled with the day of the fetch.
+
+    Bodies are shuffled as text and the newest parsed again, since every parsed member carries the names of all others.
+    """
     objects = successful_objects(responses.select("dataset", "ocid", "request_date", "skill_grade", "response_id", "run_id",
                                                   "fetched_at", "http_status", "body"))
-    named = objects.withColumn("table_name", table_name(F.col("dataset"))).drop("dataset", "http_status", "body", "_value")
-    newest = latest_per_key(named, KEY, ORDER)
+    named = objects.withColumn("table_name", table_name(F.col("dataset"))).drop("dataset", "_value", "_object")
+    newest = with_parsed(latest_per_key(named, KEY, ORDER)).drop("http_status", "body", "_value")
     return newest.withColumn("_object", fill_null_member(set_member(F.col("_object"), "ocid", to_variant(F.col("ocid"))), "date",
                                                          to_variant(local_midnight_text(F.col("fetched_at")))))
 

@@ -78,3 +78,13 @@ def test_files_are_written_by_many_tasks_and_read_without_a_listing(spark):
     documents = LandedFiles(spark, root, ROSTER_DOC_SCHEMA).read(paths)
     assert {r.records for r in sizes.collect()} == {2} and sizes.count() == 40 and documents.count() == 80
     assert "FileScan" not in plan_of(sizes) + plan_of(documents)
+
+
+def test_the_newest_bodies_are_shuffled_as_text(spark):
+    rows = [("character/basic", "o", dt.date(2024, 1, 1), None, i, "r", dt.datetime(2024, 1, 1, i), 200, f'{{"n":{i},"date":null}}') for i in (1, 2)]
+    got = newest_objects(spark.createDataFrame(
+        rows, "dataset string, ocid string, request_date date, skill_grade string, response_id bigint, run_id string, "
+              "fetched_at timestamp, http_status int, body string"))
+    shuffled = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert shuffled and all("body" in line and "_object" not in line for line in shuffled)
+    assert [r.n for r in got.select(F.col("_object")["n"].cast("int").alias("n")).collect()] == [2]

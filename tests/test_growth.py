@@ -56,6 +56,11 @@ def test_streams_keep_state_in_one_partition_per_core(spark):
     assert len([n for n in os.listdir(f"{folder}/checkpoint/state/0") if n.isdigit()]) == spark.sparkContext.defaultParallelism
 
 
+def test_progress_on_a_disk_is_written_without_a_process_for_each_file(spark):
+    assert "FileSystemBased" in "".join(consumer.progress_settings(spark, tempfile.mkdtemp()).values())
+    assert consumer.progress_settings(spark, "hdfs://made-up-host/checkpoint") == {}
+
+
 def test_runs_are_looked_up_in_pages_of_their_own(spark):
     requests = spark.range(25).select(F.concat(F.lit("run"), F.col("id")).alias("run_id"))
     outcomes = requests.unionByName(spark.sql("SELECT 'other' AS run_id")).withColumn("run_part", consumer.run_part())

@@ -61,6 +61,15 @@ def test_progress_on_a_disk_is_written_without_a_process_for_each_file(spark):
     assert consumer.progress_settings(spark, "hdfs://made-up-host/checkpoint") == {}
 
 
+def test_a_batch_replaces_its_own_tables_only(spark):
+    folder = tempfile.mkdtemp()
+    rows = lambda *names: spark.createDataFrame([(name, i) for i, name in enumerate(names)], "table_name string, n int")
+    consumer.overwrite_batch(rows("a", "b", "b"), folder, 0, ["table_name"])
+    consumer.overwrite_batch(rows("a"), folder, 1, ["table_name"])
+    consumer.overwrite_batch(rows("b", "c"), folder, 0, ["table_name"])
+    assert sorted((r.batch_id, r.table_name) for r in spark.read.parquet(folder).collect()) == [(0, "b"), (0, "c"), (1, "a")]
+
+
 def test_runs_are_looked_up_in_pages_of_their_own(spark):
     requests = spark.range(25).select(F.concat(F.lit("run"), F.col("id")).alias("run_id"))
     outcomes = requests.unionByName(spark.sql("SELECT 'other' AS run_id")).withColumn("run_part", consumer.run_part())

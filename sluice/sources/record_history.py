@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import local_midnight_text
-from sluice.functions.json_body import fill_null_member, set_member, string_member, to_variant
+from sluice.functions.json_body import as_object, checked_value, fill_null_member, holds_object, set_member, string_member, to_variant
 from sluice.functions.naming import table_name
+from sluice.operators.common import evaluated_once
 from sluice.operators.merge import latest_per_key
-from sluice.operators.responses import successful_objects, with_parsed
 
 KEY = ["table_name", "ocid", "request_date", "skill_grade"]
 ORDER = ["fetched_at", "response_id"]
@@ -32,10 +32,11 @@ def newest_objects(responses: DataFrame) -> DataFrame:
 
     Bodies are shuffled as text and the newest parsed again, since every parsed member carries the names of all others.
     """
-    objects = successful_objects(responses.select("dataset", "ocid", "request_date", "skill_grade", "response_id", "run_id",
-                                                  "fetched_at", "http_status", "body"))
-    named = objects.withColumn("table_name", table_name(F.col("dataset"))).drop("dataset", "_value", "_object")
-    newest = with_parsed(latest_per_key(named, KEY, ORDER)).drop("http_status", "body", "_value")
+    successes = responses.where((F.col("http_status") == 200) & holds_object(F.col("body")))
+    named = successes.select(table_name(F.col("dataset")).alias("table_name"), "ocid", "request_date", "skill_grade", "response_id",
+                             "run_id", "fetched_at", "body")
+    newest = latest_per_key(named, KEY, ORDER)
+    newest = evaluated_once(newest.withColumn("_object", as_object(checked_value(F.col("body")))).drop("body"))
     return newest.withColumn("_object", fill_null_member(set_member(F.col("_object"), "ocid", to_variant(F.col("ocid"))), "date",
                                                          to_variant(local_midnight_text(F.col("fetched_at")))))
 

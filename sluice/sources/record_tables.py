@@ -7,6 +7,7 @@ letters, digits, '.', '-' and '_' are percent-encoded there. Nothing needs to be
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ ROW_SCHEMA = ("table_name string, ocid string, request_date date, skill_grade st
 #: A table's rarer members beyond so many stay together in its column ``rest``.
 MOST_COLUMNS = 1000
 TABLES_AT_ONCE = 8
+PLAIN_NAME = re.compile("[A-Za-z0-9_]+")
 
 
 def records_and_elements(records: DataFrame) -> DataFrame:
@@ -28,12 +30,17 @@ def records_and_elements(records: DataFrame) -> DataFrame:
         return F.struct(list_name.cast("string").alias("list_name"), position.cast("int").alias("position"), content.alias("content"))
 
     def elements(member: Column) -> Column:
-        return F.transform(as_array(member["value"]), lambda value, i: row(member["key"], i, F.coalesce(F.to_json(value), F.lit("null"))))
+        return F.transform(member["items"], lambda value, i: row(member["key"], i, F.coalesce(F.to_json(value), F.lit("null"))))
 
-    own = F.to_json(F.map_filter("_object", lambda _, value: as_array(value).isNull()))
-    lists = F.map_entries(F.map_filter("_object", lambda _, value: as_array(value).isNotNull()))
-    rows = F.concat(F.array(row(F.lit(None), F.lit(None), own)), F.flatten(F.transform(lists, elements)))
-    return records.select("table_name", "ocid", "request_date", "skill_grade", F.inline(rows))
+    def rows(members: Column) -> Column:
+        single = F.transform(F.filter(members, lambda m: m["items"].isNull()), lambda m: F.struct(m["key"], m["value"]))
+        lists = F.filter(members, lambda m: m["items"].isNotNull())
+        return F.concat(F.array(row(F.lit(None), F.lit(None), F.to_json(F.map_from_entries(single)))), F.flatten(F.transform(lists, elements)))
+
+    members = F.transform(F.map_entries("_object"), lambda m: F.struct(
+        m["key"].alias("key"), m["value"].alias("value"), as_array(m["value"]).alias("items")))
+    # as the only element of an array the members are computed once, though ``rows`` uses them twice
+    return records.select("table_name", "ocid", "request_date", "skill_grade", F.inline(F.flatten(F.transform(F.array(members), rows))))
 
 
 def stored_name() -> Column:
@@ -45,23 +52,21 @@ def stored_name() -> Column:
     return F.when(F.length(name) <= 100, name).otherwise(F.concat(F.substring(name, 1, 60), F.lit("~~"), F.substring(F.sha2(name, 256), 1, 32)))
 
 
-def _members(content: str = "content") -> Column:
-    return as_object(F.try_parse_json(content))
-
-
 def member_types(rows: DataFrame) -> DataFrame:
     """Per table and member, the column type that holds all of its values exactly: ``json`` (as text) where no other does."""
-    value, of_kind = F.col("value"), kind(F.col("value"))
+    value, of_kind = F.col("value"), F.col("of_kind")
     whole = F.try_variant_get(value, "$", "bigint")
     digits = F.regexp_extract(of_kind, r"^DECIMAL\((\d+)", 1)
-    found = (F.when(of_kind == "VOID", F.lit(None)).when(of_kind == "STRING", "string").when(of_kind == "BOOLEAN", "boolean")
-             .when(of_kind == "BIGINT", F.when(whole.between(-2 ** 53, 2 ** 53), "small").otherwise("bigint"))
-             .when((of_kind == "DOUBLE") | (F.length(digits) == 1) | digits.between("10", "15"), "double").otherwise("json"))
-    kinds = (rows.select("name", F.explode(_members()).alias("member", "value")).select("name", "member", found.alias("kind"))
-             .groupBy("name", "member").agg(F.collect_set("kind").alias("kinds"), F.count(F.lit(1)).alias("values")))
+    bit = {name: 1 << i for i, name in enumerate(["string", "boolean", "small", "bigint", "double", "json"])}
+    found = (F.when(of_kind == "VOID", 0).when(of_kind == "STRING", bit["string"]).when(of_kind == "BOOLEAN", bit["boolean"])
+             .when(of_kind == "BIGINT", F.when(whole.between(-2 ** 53, 2 ** 53), bit["small"]).otherwise(bit["bigint"]))
+             .when((of_kind == "DOUBLE") | (F.length(digits) == 1) | digits.between("10", "15"), bit["double"]).otherwise(bit["json"]))
+    values = rows.select("name", F.explode(as_object(F.try_parse_json("content"))).alias("member", "value")).withColumn("of_kind", kind(value))
+    # the kinds are added up as bits: sets of them would be sorted by member, value for value
+    kinds = values.groupBy("name", "member").agg(F.bit_or(found).alias("kinds"), F.count(F.lit(1)).alias("values"))
 
     def only(*allowed: str) -> Column:
-        return F.size(F.array_except("kinds", F.array(*[F.lit(a) for a in allowed]))) == 0
+        return F.col("kinds").bitwiseAND(~sum(bit[a] for a in allowed)) == 0
 
     column_type = (F.when(only("string"), "string").when(only("boolean"), "boolean").when(only("small", "bigint"), "bigint")
                    .when(only("small", "double"), "double").otherwise("json"))
@@ -84,13 +89,16 @@ def column_names(members: list[str]) -> dict[str, str]:
 def typed_columns(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     """Rows of one table with a column per member; ``rest`` keeps what has none, such as elements that aren't objects."""
     def column(member: str, name: str) -> Column:
-        value = F.element_at("_members", F.lit(member))
-        typed = F.to_json(value) if types[member] == "json" else F.try_variant_get(value, "$", types[member])
+        # a path spares taking all members apart, but can't name every one
+        value, path = (F.col("_value"), f"$.{member}") if PLAIN_NAME.fullmatch(member) else (F.element_at("_members", F.lit(member)), "$")
+        typed = F.to_json(F.try_variant_get(value, path, "variant")) if types[member] == "json" else F.try_variant_get(value, path, types[member])
         return typed.alias(name, metadata={"member": member})
 
-    others = F.map_filter("_members", lambda name, _: ~name.isin(*types)) if types else F.col("_members")
-    rest = F.when(F.col("_members").isNull(), F.col("content")).when(F.size(others) > 0, F.to_json(others))
-    return rows.withColumn("_members", _members()).select(
+    rest = F.when(F.col("_value").isNull() | ~F.col("content").startswith("{"), F.col("content"))
+    if len(types) >= MOST_COLUMNS:  # else every member has a column
+        others = F.map_filter("_members", lambda name, _: ~name.isin(*types))
+        rest = rest.when(F.size(others) > 0, F.to_json(others))
+    return rows.withColumn("_value", F.try_parse_json("content")).withColumn("_members", as_object(F.col("_value"))).select(
         *KEY_COLUMNS, *[column(member, name) for member, name in column_names(sorted(types)).items()], rest.alias("rest"))
 
 

@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from sluice.functions.json_body import envelope_records, json_value, response_error
+from sluice.functions.json_body import as_object, envelope_records, holds_object, json_value, response_error
 from sluice.functions.messages import decode, message_value
 from sluice.functions.naming import needs_quoting, table_name
 from sluice.functions.urls import request_url
@@ -157,3 +157,12 @@ def test_long_numbers_long_strings_and_deep_arrays_are_json(spark):
               "deep and cut": "[" * 1100 + "]" * 1099, "deep and more": "[" * 1100 + "]" * 1100 + "]", "digits and more": "1" * 1200 + ",1"}
     rows = spark.createDataFrame([*bodies.items()], "name string, body string").select("name", json_value(F.col("body")).isNotNull().alias("ok"))
     assert {r.name for r in rows.collect() if r.ok} == {"deep", "digits", "long"}
+
+
+def test_texts_that_hold_one_object(spark):
+    bodies = [' \t\r\n{"a": 1} ', "{}", '{"a": 1, "a": 2}', "{} {}", "{}]", "{}],[{}", "{},{}", "[{}]", "null", "", "{", '{"a": 1}}', "\u00a0{}", "{}, 1", None,
+              '{"a": ' + "[" * 1100 + "]" * 1100 + "}"]
+    body = F.col("body")
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(
+        body, holds_object(body).alias("holds"), as_object(json_value(body)).isNotNull().alias("parsed")).collect()
+    assert [r.holds for r in rows] == [r.parsed for r in rows] == [b in (*bodies[:3], bodies[-1]) for b in bodies]

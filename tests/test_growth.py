@@ -11,6 +11,7 @@ from sluice.sources import landing, topic
 from sluice.sources.catalogue import Catalogue
 from sluice.sources.documents import ROSTER_DOC_SCHEMA, LandedFiles
 from sluice.sources.record_history import newest_objects
+from sluice.sources.record_tables import member_types
 from sluice.streaming import consumer
 from pyspark.sql import functions as F
 
@@ -102,3 +103,10 @@ def test_the_newest_bodies_are_shuffled_as_text(spark):
     shuffled = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
     assert shuffled and all("body" in line and "_object" not in line for line in shuffled)
     assert [r.n for r in got.select(F.col("_object")["n"].cast("int").alias("n")).collect()] == [2]
+
+
+def test_member_types_are_found_without_sorting_all_values(spark):
+    rows = spark.createDataFrame([("t", '{"a": 1, "b": null, "c": 1}'), ("t", '{"a": 0.5, "c": "x"}')], "name string, content string")
+    got = member_types(rows)
+    assert "ObjectHashAggregate" not in plan_of(got) and "SortAggregate" not in plan_of(got)
+    assert {(r.member, r["values"], r.type) for r in got.collect()} == {("a", 2, "double"), ("b", 1, "string"), ("c", 2, "json")}

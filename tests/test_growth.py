@@ -13,6 +13,7 @@ from sluice.sources.documents import ROSTER_DOC_SCHEMA, LandedFiles
 from sluice.sources.record_history import newest_objects
 from sluice.sources.record_tables import member_types
 from sluice.streaming import consumer
+from sluice.streaming.jobs import spooled_responses
 from pyspark.sql import functions as F
 
 
@@ -105,6 +106,15 @@ def test_the_newest_bodies_are_shuffled_as_text(spark):
     assert [r.n for r in got.select(F.col("_object")["n"].cast("int").alias("n")).collect()] == [2]
 
 
+def test_a_batch_of_responses_is_read_by_all_cores(spark):
+    folder, batches = tempfile.mkdtemp(), []
+    cores = spark.sparkContext.defaultParallelism
+    stream = spooled_responses(spark.range(10 * cores).coalesce(1), f"{folder}/responses", 4 * cores)
+    (stream.writeStream.foreachBatch(lambda batch, _: batches.append((batch.count(), batch.rdd.getNumPartitions())))
+     .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    assert batches[:2] == [(4 * cores, cores)] * 2 and sum(n for n, _ in batches) == 10 * cores
+
+
 def test_member_types_are_found_without_sorting_all_values(spark):
     rows = spark.createDataFrame([("t", '{"a": 1, "b": null, "c": 1}'), ("t", '{"a": 0.5, "c": "x"}')], "name string, content string")
     got = member_types(rows)
